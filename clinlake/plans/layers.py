@@ -186,3 +186,21 @@ def procedure_status_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def medication_totals(spark: SparkSession, source: str) -> DataFrame:
     return gold.medication_totals(Silver(spark, source).medication)
+
+
+# DuckDB statements over the landing tables that state the same results.
+_VALID_OBSERVATIONS = """
+FROM raw_resources
+WHERE resource_type = '{type}' AND json_valid(raw_json) AND ltrim(raw_json) LIKE '{{%'
+  AND replace(coalesce(json_extract_string(raw_json, '$.subject.reference'), ''), 'urn:uuid:', '') <> ''
+"""
+
+OBSERVATION_CATEGORY_COUNTS_SQL = (
+    "SELECT json_extract_string(raw_json, '$.category[0].coding[0].code') AS category, count(*) AS row_count "
+    + _VALID_OBSERVATIONS.format(type="Observation") + " GROUP BY 1"
+)
+
+PROCEDURE_STATUS_COUNTS_SQL = (
+    "SELECT json_extract_string(raw_json, '$.status') AS status, count(*) AS row_count "
+    + _VALID_OBSERVATIONS.format(type="Procedure") + " GROUP BY 1"
+)

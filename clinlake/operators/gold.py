@@ -47,15 +47,17 @@ def _count_where(cond: Column) -> Column:
 # ---------------------------------------------------------------- readmission
 
 
-def readmission_gaps(encounters: DataFrame, days: int = READMIT_DAYS) -> DataFrame:
+def readmission_gaps(encounters: DataFrame, days: int = READMIT_DAYS, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every inpatient stay with the patient's next admission and the gap to it.
 
     Stays are ordered by start (NULL first), encounter id and batch; the gap
     runs in calendar days from this discharge to the next admission and has
-    no lower bound, so overlapping stays count as readmissions.
+    no lower bound, so overlapping stays count as readmissions.  ``carry``
+    names further encounter columns to keep on each stay.
     """
+    extra = [c for c in carry if c not in ("patient_id", "encounter_id", "start_datetime", "end_datetime", "batch_id")]
     stays = encounters.where(F.col("class_code") == "IMP").select(
-        "patient_id", "encounter_id", "start_datetime", "end_datetime", "batch_id"
+        "patient_id", "encounter_id", "start_datetime", "end_datetime", "batch_id", *extra
     )
     order = [
         F.col("start_datetime").asc_nulls_first(),
@@ -72,6 +74,7 @@ def readmission_gaps(encounters: DataFrame, days: int = READMIT_DAYS) -> DataFra
         F.col("_next_start_datetime").alias("next_admit"),
         gap.alias("days_to_readmit"),
         F.coalesce(gap <= days, F.lit(False)).alias("readmit_30d"),
+        *carry,
     )
 
 

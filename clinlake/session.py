@@ -39,15 +39,14 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, model files and stream state.
 
-    The cluster names it in ``spark.checkpoint.dir``; a job never invents a
-    machine-local folder of its own.
+    The cluster names it in ``spark.checkpoint.dir``.  When it is unset the
+    folder becomes ``_checkpoints`` under the session's warehouse folder, which
+    is shared storage on a cluster, never a machine-local temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    spark.sparkContext.setCheckpointDir(path)
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")

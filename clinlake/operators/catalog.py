@@ -36,17 +36,22 @@ def annotate(df: DataFrame, comments: dict[str, str], personal: list[str],
     return df.select(*cols)
 
 
-def register_tables(spark: SparkSession, locations: dict[str, dict[str, str]], fmt: str = "parquet") -> DataFrame:
+def register_tables(spark: SparkSession, locations: dict[str, dict[str, str]], fmt: str = "parquet",
+                    replace: bool = False, schema_root: str | None = None) -> DataFrame:
     """Create one schema per layer and an external table per stored location.
 
-    ``locations`` maps layer -> table -> path.  Registration is idempotent;
-    a table that already exists keeps its definition.  Returns the
-    (layer, table, location) rows registered.
+    ``locations`` maps layer -> table -> path.  Registration is idempotent:
+    an existing table keeps its definition unless ``replace`` re-points it
+    (dropping an external table's entry never touches its files).  Returns
+    the (layer, table, location) rows registered.
     """
     rows = []
     for layer, tables in locations.items():
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        where = f" LOCATION '{schema_root.rstrip('/')}/{layer}'" if schema_root else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`{where}")
         for table, path in tables.items():
+            if replace:
+                spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{table}`")
             spark.sql(f"CREATE TABLE IF NOT EXISTS `{layer}`.`{table}` USING {fmt} LOCATION '{path}'")
             rows.append((layer, table, path))
     return spark.createDataFrame(rows, "layer string, table_name string, location string")

@@ -13,20 +13,29 @@ from pyspark.sql import functions as F
 UUID_PREFIX = "urn:uuid:"
 
 
+def wrapped_document(raw: Column | str) -> Column:
+    """The text parsed as the only element of a JSON array (a variant), NULL if it does not parse.
+
+    Wrapping in ``[...]`` makes trailing content either break the parse or
+    show up as a second element; duplicate keys break the variant parse.
+    """
+    raw = F.col(raw) if isinstance(raw, str) else raw
+    return F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+
+
+def single_object(raw: Column | str, wrapped: Column) -> Column:
+    """True when ``wrapped`` (see ``wrapped_document``) holds exactly one JSON object."""
+    raw = F.col(raw) if isinstance(raw, str) else raw
+    return raw.rlike(r"^\s*\{") & wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+
+
 def json_object_ok(raw: Column | str) -> Column:
     """True when the text parses as exactly one JSON object.
 
     Truncated text, trailing garbage, duplicate keys and non-object values are
-    all rejected.  The text is wrapped in ``[...]`` so that trailing content
-    either breaks the parse or shows up as a second array element.
+    all rejected.
     """
-    raw = F.col(raw) if isinstance(raw, str) else raw
-    wrapped = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
-    return (
-        raw.rlike(r"^\s*\{")
-        & wrapped.isNotNull()
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    ).alias("json_ok")
+    return single_object(raw, wrapped_document(raw)).alias("json_ok")
 
 
 def reference_id(ref: Column) -> Column:

@@ -183,6 +183,9 @@ def shap_values(fitted: FittedModel, features: DataFrame) -> DataFrame:
     # Broadcast plain arrays; the Tree wrapper travels with the task code.
     shared = spark.sparkContext.broadcast(([t.__dict__ for t in trees], weights))
     rows = fitted.prepare(features).select("patient_id", *[F.col(c).cast("double") for c in prep.FEATURES])
+    # Explaining is CPU-bound Python: hash-spread the (narrow) rows to one task per core, with an
+    # explicit count so adaptive execution does not merge them back into a single task.
+    rows = rows.repartition(spark.sparkContext.defaultParallelism, "patient_id")
 
     def explain(batches):
         arrays, weights_b = shared.value

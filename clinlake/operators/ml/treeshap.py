@@ -72,17 +72,24 @@ def _unwind(feats, zeros, ones, weights, depth, k):
     return feats, zeros, ones, weights
 
 
-def _unwound_sum(zeros, ones, weights, depth, k):
-    one, zero = ones[k], zeros[k]
-    nonzero = one != 0
-    safe_one = np.where(nonzero, one, 1.0)
-    nxt = weights[depth]
-    total = np.zeros_like(nxt)
+def _unwound_sums(zeros, ones, weights, depth):
+    """Path weight sums with each element 1..depth unwound, for all elements at once.
+
+    Returns an array (depth, rows); row ``k`` is the sum for path element ``k + 1``.
+    "One" fractions are products of branch indicators, so they are exactly 0
+    or 1 and the two unwinding branches combine arithmetically.
+    """
+    one = np.stack(ones[1:depth + 1])
+    cold_rows = 1.0 - one
+    zero = np.asarray(zeros[1:depth + 1], dtype=np.float64)[:, None]
+    safe_zero = np.where(zero != 0, zero, np.inf)
+    nxt = np.broadcast_to(weights[depth], one.shape).copy()
+    total = np.zeros_like(one)
     for i in range(depth - 1, -1, -1):
-        hot = nxt * (depth + 1) / ((i + 1) * safe_one)
-        cold = (weights[i] / zero) / ((depth - i) / (depth + 1)) if zero != 0 else np.zeros_like(nxt)
-        total = total + np.where(nonzero, hot, cold)
-        nxt = np.where(nonzero, weights[i] - hot * zero * (depth - i) / (depth + 1), nxt)
+        hot = nxt * ((depth + 1) / (i + 1))
+        cold = weights[i] * ((depth + 1) / (depth - i) / safe_zero)
+        total += one * hot + cold_rows * cold
+        nxt = one * (weights[i] - hot * (zero * ((depth - i) / (depth + 1)))) + cold_rows * nxt
     return total
 
 
@@ -94,9 +101,11 @@ def tree_shap(tree: Tree, x: np.ndarray, phi: np.ndarray, scale: float = 1.0) ->
         feats, zeros, ones, weights = _extend(feats, zeros, ones, weights, depth, zero_fraction, one_fraction,
                                               feature, n)
         if tree.left[node] < 0:
-            for i in range(1, depth + 1):
-                w = _unwound_sum(zeros, ones, weights, depth, i)
-                phi[:, feats[i]] += scale * w * (ones[i] - zeros[i]) * tree.value[node]
+            if depth > 0:
+                sums = _unwound_sums(zeros, ones, weights, depth)
+                gain = np.stack(ones[1:depth + 1]) - np.asarray(zeros[1:depth + 1])[:, None]
+                # Features on a unique path are distinct, so one fancy-indexed add is exact.
+                phi[:, feats[1:depth + 1]] += (scale * tree.value[node] * sums * gain).T
             return
         split = int(tree.feature[node])
         go_left = (x[:, split] <= tree.threshold[node]).astype(np.float64)

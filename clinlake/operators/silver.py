@@ -21,7 +21,8 @@ from clinlake.functions.clinical import as_date
 from clinlake.functions.fhir import (
     first_coding,
     first_concept_coding,
-    json_object_ok,
+    single_object,
+    wrapped_document,
     lenient_double,
     parse_instant,
     parse_written_date,
@@ -90,14 +91,20 @@ CARRIED = ("ingestion_timestamp", "batch_id")
 def parsed_resources(raw: DataFrame, resource_type: str, schema: str,
                      carry: tuple[str, ...] = ("raw_json", "resource_id", "ingestion_timestamp",
                                                "source_file", "batch_id")) -> DataFrame:
-    """Rows of one type whose document is a valid JSON object, parsed once into ``r``."""
+    """Rows of one type whose document is a valid JSON object, parsed once into ``r``.
+
+    The strict validity parse is materialised as a column first, so the
+    generator below evaluates it once per row.
+    """
     packed = F.struct(
         F.from_json("raw_json", schema).alias("r"),
-        json_object_ok("raw_json").alias("json_ok"),
+        single_object("raw_json", F.col("_wrapped")).alias("json_ok"),
         *[F.col(c) for c in carry],
     )
+    needed = sorted({"raw_json", *carry})
     return (
         raw.where(F.col("resource_type") == resource_type)
+        .select(*needed, wrapped_document("raw_json").alias("_wrapped"))
         .select(F.inline(F.array(packed)))
         .where("json_ok")
         .drop("json_ok")

@@ -40,9 +40,20 @@ def read_source(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(source_path(base, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A large table already scans into many splits and is returned untouched;
+    a small one (a single file with few row groups) would otherwise parse its
+    JSON on one or two cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_raw(spark: SparkSession, base: str) -> DataFrame:
     """The raw resource table with its declared column order."""
-    return read_source(spark, base, "raw_resources").select(*RAW_SCHEMA.fieldNames())
+    return spread_small_input(read_source(spark, base, "raw_resources").select(*RAW_SCHEMA.fieldNames()))
 
 
 def read_bundle_files(spark: SparkSession, base: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.operators import analytics, gold
 from clinlake.operators.identity import identity_clusters
-from clinlake.plans.layers import Silver
+from clinlake.plans.layers import DUCK_CODINGS, DUCK_PATIENT, DUCK_USABLE, Silver, duck_pick
 
 
 def _tables(s: Silver) -> dict[str, DataFrame]:
@@ -83,3 +83,17 @@ def lab_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_top_codes(spark: SparkSession, source: str) -> DataFrame:
     return analytics.top_codes(Silver(spark, source).raw)
+
+
+# DuckDB statement over the landing tables that states the same result.
+MEDICATION_REASONS_SQL = f"""
+WITH med AS (
+  SELECT {DUCK_PATIENT} AS patient_id,
+         {duck_pick('$.medicationCodeableConcept.coding', 'rxnorm')}.code AS rxnorm_code,
+         from_json(json_extract(raw_json, '$.reasonCode[0].coding'), {DUCK_CODINGS})[1].code AS reason_snomed
+  FROM raw_resources WHERE resource_type = 'MedicationRequest' AND {DUCK_USABLE}
+)
+SELECT rxnorm_code, reason_snomed, count(*) AS prescriptions, count(DISTINCT patient_id) AS patients
+FROM med WHERE patient_id <> '' AND rxnorm_code IS NOT NULL
+GROUP BY 1, 2
+"""

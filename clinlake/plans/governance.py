@@ -103,7 +103,7 @@ def annotate_columns(spark: SparkSession, source: str) -> DataFrame:
 AUDIT_EVENTS_SQL = """
 SELECT DISTINCT
        request_id,
-       requested_at::TIMESTAMP AS event_timestamp,
+       timezone('UTC', requested_at) AS event_timestamp,
        user_name AS "user",
        upper(access_type) AS action,
        coalesce(catalog_name, 'clinical_lakehouse') AS catalog,

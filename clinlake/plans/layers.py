@@ -189,6 +189,52 @@ def medication_totals(spark: SparkSession, source: str) -> DataFrame:
 
 
 # DuckDB statements over the landing tables that state the same results.
+# Building blocks: a coding list as typed structs, the patient reference, a usable document.
+DUCK_CODINGS = "'[{\"system\":\"VARCHAR\",\"code\":\"VARCHAR\",\"display\":\"VARCHAR\"}]'"
+DUCK_PATIENT = "replace(coalesce(json_extract_string(raw_json, '$.subject.reference'), ''), 'urn:uuid:', '')"
+DUCK_USABLE = "json_valid(raw_json) AND json_type(raw_json) = 'OBJECT'"
+
+
+def duck_pick(path: str, word: str, fallback: bool = False) -> str:
+    """DuckDB expression: first coding at ``path`` whose lower-cased system contains ``word``."""
+    codings = f"from_json(json_extract(raw_json, '{path}'), {DUCK_CODINGS})"
+    hit = f"list_filter({codings}, lambda c: coalesce(contains(lower(c.system), '{word}'), false))[1]"
+    return f"coalesce({hit}, {codings}[1])" if fallback else hit
+
+
+def duck_round(expr: str) -> str:
+    """round(x, 2) on the decimal form of a double, as Spark rounds."""
+    return f"CAST(round(CAST({expr} AS DECIMAL(38, 10)), 2) AS DOUBLE)"
+
+
+MEDICATION_TOTALS_SQL = f"""
+WITH med AS (
+  SELECT json_extract_string(raw_json, '$.status') AS status,
+         TRY_CAST(substr(json_extract_string(raw_json, '$.authoredOn'), 1, 10) AS DATE) AS authored_on
+  FROM raw_resources
+  WHERE resource_type = 'MedicationRequest' AND {DUCK_USABLE} AND {DUCK_PATIENT} <> ''
+)
+SELECT count(*) AS total,
+       count(*) FILTER (WHERE status = 'active') AS active,
+       count(*) FILTER (WHERE status = 'active' AND date_diff('day', authored_on, DATE '2025-02-01') > 90) AS chronic
+FROM med
+"""
+
+CONDITION_PREVALENCE_SQL = f"""
+WITH cond AS (
+  SELECT {DUCK_PATIENT} AS patient_id, {duck_pick('$.code.coding', 'snomed')} AS sn
+  FROM raw_resources WHERE resource_type = 'Condition' AND {DUCK_USABLE}
+), patients AS (
+  SELECT count(DISTINCT json_extract_string(raw_json, '$.id')) AS n
+  FROM raw_resources WHERE resource_type = 'Patient' AND {DUCK_USABLE}
+)
+SELECT sn.code AS snomed_code, sn.display AS snomed_display, count(DISTINCT patient_id) AS patient_count,
+       CASE WHEN (SELECT n FROM patients) = 0 THEN NULL
+            ELSE {duck_round("count(DISTINCT patient_id) / (SELECT n FROM patients) * 100")} END AS prevalence_pct
+FROM cond WHERE patient_id <> '' AND sn.display IS NOT NULL
+GROUP BY 1, 2
+"""
+
 _VALID_OBSERVATIONS = """
 FROM raw_resources
 WHERE resource_type = '{type}' AND json_valid(raw_json) AND ltrim(raw_json) LIKE '{{%'

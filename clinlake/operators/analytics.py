@@ -268,3 +268,39 @@ def top_codes(raw: DataFrame, n: int = 20) -> DataFrame:
     counts = coded.groupBy(F.col("c.system").alias("system"), F.col("c.code").alias("code")).agg(
         F.count(F.lit(1)).alias("approx_count"))
     return counts.orderBy(F.desc("approx_count"), F.asc_nulls_last("system"), F.asc_nulls_last("code")).limit(n)
+
+
+# ------------------------------------------------------------------ record consistency
+
+MEDICATION_GAP_DAYS = 90
+
+
+def facts_after_death(tables: dict[str, DataFrame]) -> DataFrame:
+    """Clinical events dated after the patient's recorded death (a data-quality signal).
+
+    Only deceased patients with a readable death time take part; the events
+    side is joined on patient id, never broadcast, because the number of
+    deceased patients grows with the data.
+    """
+    deaths = tables["patient"].select(
+        "patient_id", parse_instant(F.col("deceased_date")).alias("deceased_at")
+    ).where(F.col("deceased_at").isNotNull())
+    events = timeline_events(tables).where(F.col("event_time").isNotNull())
+    late = events.join(deaths, "patient_id").where(F.col("event_time") > F.col("deceased_at"))
+    return late.select(
+        "patient_id", "event_type", "resource_id", "event_time", "deceased_at",
+        F.datediff(F.to_date("event_time"), F.to_date("deceased_at")).alias("days_after"),
+    )
+
+
+def medication_gaps(medications: DataFrame, days: int = MEDICATION_GAP_DAYS) -> DataFrame:
+    """Successive prescriptions of one RxNorm code to one patient more than ``days`` apart."""
+    dated = medications.where(F.col("rxnorm_code").isNotNull() & F.col("authored_on").isNotNull()).select(
+        "patient_id", "rxnorm_code", "medication_id", "authored_on")
+    order = [F.col("authored_on").asc(), F.col("medication_id").asc_nulls_first()]
+    prev = shift_within(dated, ["patient_id", "rxnorm_code"], order, ["authored_on"], -1, "_p_")
+    gap = F.datediff("authored_on", "_p_authored_on")
+    return prev.where(gap > days).select(
+        "patient_id", "rxnorm_code", "medication_id", "authored_on",
+        F.col("_p_authored_on").alias("previous_authored_on"), gap.alias("gap_days"),
+    )

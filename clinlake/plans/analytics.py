@@ -65,6 +65,14 @@ def readmission_episodes(spark: SparkSession, source: str) -> DataFrame:
     return analytics.readmission_episodes(gaps)
 
 
+def facts_after_death(spark: SparkSession, source: str) -> DataFrame:
+    return analytics.facts_after_death(_tables(Silver(spark, source)))
+
+
+def medication_gaps(spark: SparkSession, source: str) -> DataFrame:
+    return analytics.medication_gaps(Silver(spark, source).medication)
+
+
 def medication_reasons(spark: SparkSession, source: str) -> DataFrame:
     return analytics.medication_reasons(Silver(spark, source).medication)
 

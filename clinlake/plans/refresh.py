@@ -60,6 +60,7 @@ def refresh(spark: SparkSession, source: str, warehouse: str, start_layer: str =
                               table_path(warehouse, "bronze", "raw_appended"),
                               table_path(warehouse, "bronze", "load_commits"), batch_time)
     raw = raw_layer(spark, source, warehouse)
+    _log_checks("raw columns", quality.required_columns(raw, "raw", quality.RAW_REQUIRED_COLUMNS))
     bronze_rows = _log_checks("raw", quality.bronze_checks(raw))
     if start <= 1:
         typed = {name: (silver.flatten_medications(raw, as_of) if name == "medication" else

@@ -102,10 +102,14 @@ def ingest_stream(raw_path: str):
     return write
 
 
-def stream_bronze_ingest(spark: SparkSession, source: str) -> DataFrame:
-    """Landed files streamed into the raw table, each file exactly once; returns the loaded rows."""
+def stream_bronze_ingest(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+    """Landed files streamed into the raw table, each file exactly once; returns the loaded rows.
+
+    Pass the same ``folder`` again to resume a stopped stream: files already
+    recorded in its checkpoint are not loaded again.
+    """
     ensure_utc(spark)
-    folder = stream_folder(spark, "bronze_ingest")
+    folder = folder or stream_folder(spark, "bronze_ingest")
     files = table_stream(spark, source, BUNDLE_FILE_SCHEMA, "bundle_files.parquet")
     run_until_caught_up(files, ingest_stream(f"{folder}/raw"), f"{folder}/checkpoint")
     return read_appended(spark, f"{folder}/raw", RAW_SCHEMA).select(
@@ -120,9 +124,9 @@ def raw_stream(spark: SparkSession, source: str) -> DataFrame:
 # ------------------------------------------------------------------ silver
 
 
-def stream_silver_observations(spark: SparkSession, source: str) -> DataFrame:
+def stream_silver_observations(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
     """Observations flattened continuously into the typed table (append, exactly once per raw row)."""
-    folder = stream_folder(spark, "silver_observations")
+    folder = folder or stream_folder(spark, "silver_observations")
     flat = silver.flatten_observations(raw_stream(spark, source))
     run_until_caught_up(flat, versioned_writer(f"{folder}/observation"), f"{folder}/checkpoint")
     schema = T.StructType([f for f in flat.schema.fields])

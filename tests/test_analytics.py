@@ -178,3 +178,36 @@ def test_merge_equals_rebuild_over_all_rows(spark, src):
     rebuilt = {r["patient_id"]: {k: r[k] for k in ingest.MERGE_COLUMNS}
                for r in silver.flatten_patients(everything).collect()}
     assert merged == rebuilt
+
+
+def test_facts_after_death(spark, src):
+    s = Silver(spark, src)
+    deaths = {}
+    for p in s.patient.collect():
+        at = brute.instant(p["deceased_date"])
+        if at is not None:
+            deaths[p["patient_id"]] = at
+    tables = {n: getattr(s, n) for n in ("encounter", "condition", "medication", "observation", "procedure")}
+    events = analytics.timeline_events(tables).collect()
+    want = sorted((e["patient_id"], e["event_type"], e["resource_id"], e["event_time"]) for e in events
+                  if e["event_time"] is not None and e["patient_id"] in deaths
+                  and e["event_time"] > deaths[e["patient_id"]])
+    got = sorted((r["patient_id"], r["event_type"], r["resource_id"], r["event_time"])
+                 for r in jobs.facts_after_death(spark, src).collect())
+    assert got == want
+
+
+def test_medication_gaps(spark, src):
+    meds = [r for r in Silver(spark, src).medication.collect()
+            if r["rxnorm_code"] is not None and r["authored_on"] is not None]
+    series = defaultdict(list)
+    for m in meds:
+        series[(m["patient_id"], m["rxnorm_code"])].append(m)
+    want = []
+    for rows in series.values():
+        rows.sort(key=lambda m: (m["authored_on"], m["medication_id"] or ""))
+        for a, b in zip(rows, rows[1:]):
+            if (b["authored_on"] - a["authored_on"]).days > 90:
+                want.append((b["medication_id"], (b["authored_on"] - a["authored_on"]).days))
+    got = [(r["medication_id"], r["gap_days"]) for r in jobs.medication_gaps(spark, src).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)

@@ -150,3 +150,26 @@ def test_provider_and_monthly_rates(spark, typed):
             months[g["end_datetime"].strftime("%Y-%m")][1] += g["readmit_30d"]
     got_m = {r[0]: (r[1], r[2], r[3]) for r in jobs.monthly_readmission_rate(spark, src).collect()}
     assert got_m == {k: (s, n, pct(n, s)) for k, (s, n) in months.items()}
+
+
+def test_approximate_summaries_within_their_bounds(spark, typed):
+    src, t = typed
+    exact = defaultdict(set)
+    for c in t["condition"]:
+        if c["snomed_code"] is not None:
+            exact[c["snomed_code"]].add(c["patient_id"])
+    approx = {r[0]: r[1] for r in jobs.approx_condition_patients(spark, src).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[k] - len(v)) <= max(1, 0.06 * len(v)) for k, v in exact.items())
+    values = defaultdict(list)
+    for o in t["observation"]:
+        if o["value_quantity"] is not None:
+            values[o["loinc_code"]].append(o["value_quantity"])
+    for r in jobs.lab_value_quantiles(spark, src).collect():
+        vals = sorted(values[r["loinc_code"]])
+        assert r["values"] == len(vals)
+        for q, name in ((0.05, "p05"), (0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.95, "p95")):
+            lo = sum(v < r[name] for v in vals)
+            hi = sum(v <= r[name] for v in vals)
+            target = q * len(vals)
+            assert lo - 0.01 * len(vals) - 1 <= target <= hi + 0.01 * len(vals) + 1

@@ -174,7 +174,6 @@ def latest_version_key() -> Column:
     """Sort key of latest-wins: load instant, then file name, then document text."""
     return F.struct(
         F.try_to_timestamp(F.col("ingestion_timestamp")).alias("loaded_at"),
-        F.col("ingestion_timestamp"),
         F.col("source_file"),
         F.col("raw_json"),
     )

@@ -149,7 +149,7 @@ def observations(raw_rows):
 def patients(raw_rows):
     best = {}
     for r, p in typed_rows(raw_rows, "Patient"):
-        key = (instant(r["ingestion_timestamp"]), r["ingestion_timestamp"], r["source_file"], r["raw_json"])
+        key = (instant(r["ingestion_timestamp"]), r["source_file"], r["raw_json"])
         pid = p.get("id")
         if pid not in best or key > best[pid][0]:
             best[pid] = (key, r, p)

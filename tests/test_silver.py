@@ -57,3 +57,31 @@ def test_patients_latest_version_wins(spark, request, folder):
     got = [r.asDict() for r in layers.silver_patients(spark, src).collect()]
     assert len({r["patient_id"] for r in got}) == len(got)
     assert _bag(got, cols) == _bag(brute.patients(_raw_rows(spark, src)), cols)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_dedupe_keeps_latest_copy(spark, request, folder):
+    from clinlake.plans import checks
+
+    src = request.getfixturevalue(folder)
+    best = {}
+    for r in _raw_rows(spark, src):
+        if r["resource_id"] == "":
+            continue
+        key = (brute.instant(r["ingestion_timestamp"]), r["source_file"], r["raw_json"])
+        k = (r["resource_type"], r["resource_id"])
+        if k not in best or key > best[k][0]:
+            best[k] = (key, r)
+    got = {(r["resource_type"], r["resource_id"]): r.asDict() for r in checks.dedupe_bronze_latest(spark, src).collect()}
+    assert got == {k: v[1] for k, v in best.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_reconciliation_accounts_for_every_row(spark, request, folder):
+    from clinlake.plans import checks
+
+    src = request.getfixturevalue(folder)
+    rows = checks.bronze_silver_reconciliation(spark, src).collect()
+    assert len(rows) == 6
+    for r in rows:
+        assert r["raw_rows"] == r["invalid_json"] + r["no_patient"] + r["superseded"] + r["silver_rows"]

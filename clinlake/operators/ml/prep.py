@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinlake.operators.ordered import sequence_within
+from clinlake.operators.ordered import running_sum_within, sequence_within
 
 # The 26 model features, in model order.
 FEATURES = [
@@ -44,17 +44,24 @@ def encode_features(features: DataFrame) -> DataFrame:
 def exact_medians(df: DataFrame, cols: list[str]) -> DataFrame:
     """(feature, median, filled): exact median of non-NULL values, mean of the middle two when even.
 
-    Values are ranked by a range-partitioned sort per feature, so no task
-    holds a whole column; only the one or two middle rows are kept.
+    Values are counted per (feature, value) first (combined map-side, so a
+    value shared by most rows is one row), then a range-partitioned running
+    count finds the one or two middle values.  No task holds a whole column.
     """
     long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
                                         for c in cols])))
     counts = long.groupBy("feature").agg(F.count("value").alias("n"), F.count(F.lit(1)).alias("rows"))
-    present = long.where(F.col("value").isNotNull())
-    ranked = sequence_within(present, ["feature"], [F.col("value").asc()], out="pos")
-    mids = ranked.join(counts, "feature").where(
-        (F.col("pos") == F.floor((F.col("n") + 1) / 2)) | (F.col("pos") == F.ceil((F.col("n") + 1) / 2))
-    ).groupBy("feature").agg(F.avg("value").alias("median"))
+    per_value = long.where(F.col("value").isNotNull()).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("k"))
+    cum = running_sum_within(per_value, ["feature"], [F.col("value").asc()], "k", "upto")
+    low_pos, high_pos = F.floor((F.col("n") + 1) / 2), F.ceil((F.col("n") + 1) / 2)
+
+    def covers(pos: Column) -> Column:
+        return (F.col("upto") - F.col("k") < pos) & (pos <= F.col("upto"))
+
+    mids = cum.join(counts, "feature").where(covers(low_pos) | covers(high_pos)).groupBy("feature").agg(
+        F.avg(F.when(covers(low_pos), F.col("value"))).alias("_lo"),
+        F.avg(F.when(covers(high_pos), F.col("value"))).alias("_hi"),
+    ).select("feature", ((F.col("_lo") + F.col("_hi")) / 2).alias("median"))
     order = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(c), F.lit(i))])
     return counts.join(mids, "feature", "left").select(
         "feature", "median", (F.col("rows") - F.col("n")).alias("filled"), order[F.col("feature")].alias("_pos")

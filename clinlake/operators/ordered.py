@@ -5,6 +5,12 @@ One intensive-care patient can hold a large share of all observations, so
 the operators here first range-partition on (key, order), which splits a hot
 key across many slices, work inside each slice, and then stitch the slices of
 one key together through a small per-(key, slice) table.
+
+Range partitioning cannot split rows that are exact copies of each other, so
+``sequence_within`` and ``shift_within`` first collapse copies into one row
+with a count (combined map-side), order the distinct rows, and expand the
+copies again at the end; a row with very many copies is expanded in chunks
+spread over tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
+COPIES = "_copies"
+CHUNK = 100_000
 
 
 def _ranged(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -39,8 +47,8 @@ def _key_match(left: DataFrame, keys: list[str]) -> Column:
                   [left[k].eqNullSafe(F.col(f"_r{i}")) for i, k in enumerate(keys + [SLICE])])
 
 
-def sequence_within(df: DataFrame, keys: list[str], order: list[Column], out: str = "seq") -> DataFrame:
-    """Number rows 1, 2, ... within each key in ``order`` (ties broken by ``order`` only)."""
+def _sequence_distinct(df: DataFrame, keys: list[str], order: list[Column], out: str = "seq") -> DataFrame:
+    """Number rows 1, 2, ... within each key in ``order`` (rows assumed distinct)."""
     ranged = _ranged(df, keys, order)
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy(SLICE, *keys).orderBy(*order)))
     before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -57,8 +65,8 @@ def sequence_within(df: DataFrame, keys: list[str], order: list[Column], out: st
     )
 
 
-def shift_within(df: DataFrame, keys: list[str], order: list[Column], cols: list[str],
-                 direction: int = -1, prefix: str = "_prev_") -> DataFrame:
+def _shift_distinct(df: DataFrame, keys: list[str], order: list[Column], cols: list[str],
+                    direction: int = -1, prefix: str = "_prev_") -> DataFrame:
     """Attach the previous (``direction=-1``) or next (``+1``) row's ``cols`` within each key.
 
     New columns are named ``prefix + col``.  Inside a slice this is ``lag`` or
@@ -111,3 +119,48 @@ def running_sum_within(df: DataFrame, keys: list[str], order: list[Column], valu
     )
     joined = local.join(offsets, _key_match(local, keys))
     return joined.select(*[local[c] for c in df.columns], (F.col("_offset") + local["_local"]).alias(out))
+
+
+def collapse_copies(df: DataFrame) -> DataFrame:
+    """Exact copies as one row with their number in ``_copies`` (a combining aggregation)."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
+
+
+def expand_copies(df: DataFrame, index: str, chunk: int = CHUNK) -> DataFrame:
+    """One row per copy again, numbered 1..``_copies`` in ``index``.
+
+    Rows with more than ``chunk`` copies are first cut into chunk rows that
+    are spread round-robin, so no single task writes out a huge group.
+    """
+    small = df.where(F.col(COPIES) <= chunk).withColumn(index, F.explode(F.sequence(F.lit(1), F.col(COPIES))))
+    big = df.where(F.col(COPIES) > chunk)
+    chunks = big.withColumn("_c", F.explode(F.sequence(F.lit(0), F.floor((F.col(COPIES) - 1) / chunk)))).repartition(
+        big.sparkSession.sparkContext.defaultParallelism)
+    spread = chunks.withColumn(index, F.explode(F.sequence(
+        F.col("_c") * chunk + 1, F.least((F.col("_c") + 1) * chunk, F.col(COPIES))))).drop("_c")
+    return small.unionByName(spread)
+
+
+def sequence_within(df: DataFrame, keys: list[str], order: list[Column], out: str = "seq") -> DataFrame:
+    """Number rows 1, 2, ... within each key in ``order``; exact copies get consecutive numbers."""
+    cols = df.columns
+    counted = running_sum_within(collapse_copies(df), keys, order, COPIES, "_upto")
+    expanded = expand_copies(counted, "_k")
+    return expanded.select(*cols, (F.col("_upto") - F.col(COPIES) + F.col("_k")).cast("int").alias(out))
+
+
+def shift_within(df: DataFrame, keys: list[str], order: list[Column], cols: list[str],
+                 direction: int = -1, prefix: str = "_prev_") -> DataFrame:
+    """Attach the previous (``direction=-1``) or next (``+1``) row's ``cols`` within each key.
+
+    New columns are named ``prefix + col``.  The neighbour of a copy inside a
+    group of exact copies is another copy, so only the first (or last) copy
+    takes its neighbour from the adjacent distinct row.
+    """
+    base = df.columns
+    shifted = _shift_distinct(collapse_copies(df), keys, order, cols, direction, prefix)
+    expanded = expand_copies(shifted, "_k")
+    edge = (F.col("_k") == 1) if direction < 0 else (F.col("_k") == F.col(COPIES))
+    return expanded.select(
+        *base, *[F.when(edge, F.col(prefix + c)).otherwise(F.col(c)).alias(prefix + c) for c in cols]
+    )

@@ -53,3 +53,22 @@ def test_hot_key_is_split_across_slices(spark):
     ranged = df.repartitionByRange(8, F.col("k").asc_nulls_first(), *order)
     slices = ranged.where("k = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
     assert slices > 1
+
+
+def test_copies_are_numbered_and_shifted_like_windows(spark):
+    rows = [("a", 1, 1.0)] * 7 + [("a", 2, 2.0), ("a", 0, 0.5), ("b", 1, 1.0), ("b", 1, 1.0)]
+    df = spark.createDataFrame(rows, "k string, t int, v double")
+    order = [F.col("t").asc()]
+    seqs = sorted((r["k"], r["t"], r["seq"]) for r in sequence_within(df, ["k"], order).collect())
+    assert seqs == [("a", 0, 1)] + [("a", 1, i) for i in range(2, 9)] + [("a", 2, 9), ("b", 1, 1), ("b", 1, 2)]
+    prev = sorted(((r["k"], r["t"], r["_prev_v"]) for r in shift_within(df, ["k"], order, ["v"]).collect()), key=repr)
+    want = [("a", 0, None), ("a", 1, 0.5)] + [("a", 1, 1.0)] * 6 + [("a", 2, 1.0), ("b", 1, None), ("b", 1, 1.0)]
+    assert prev == sorted(want, key=repr)
+
+
+def test_expand_copies_in_chunks(spark):
+    from clinlake.operators.ordered import expand_copies
+
+    df = spark.createDataFrame([("x", 25), ("y", 3)], "k string, _copies long")
+    got = sorted((r["k"], r["i"]) for r in expand_copies(df, "i", chunk=10).collect())
+    assert got == sorted([("x", i) for i in range(1, 26)] + [("y", i) for i in range(1, 4)])

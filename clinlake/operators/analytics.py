@@ -60,7 +60,8 @@ def lab_trends(observations: DataFrame) -> DataFrame:
         "observation_id", "patient_id", "loinc_code", "effective_datetime", F.col("value_quantity").alias("value")
     ).distinct()
     order = [F.col("effective_datetime").asc(), F.col("observation_id").asc_nulls_first()]
-    prev = shift_within(results, ["patient_id", "loinc_code"], order, ["value", "effective_datetime"], -1, "_p_")
+    prev = shift_within(results, ["patient_id", "loinc_code"], order, ["value", "effective_datetime"], -1, "_p_",
+                        rows_distinct=True)
     return prev.select(
         "patient_id", "loinc_code", "observation_id", "effective_datetime", "value",
         F.col("_p_value").alias("previous_value"),

@@ -89,7 +89,7 @@ def stratified_split(features: DataFrame, label: str = LABEL, test_fraction: flo
     labelled = features.select("patient_id", F.coalesce(F.col(label), F.lit(False)).cast("int").alias("label"))
     sizes = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     ranked = sequence_within(labelled.withColumn("_k", split_key(seed)), ["label"],
-                             [F.col("_k").asc(), F.col("patient_id").asc()], out="_pos")
+                             [F.col("_k").asc(), F.col("patient_id").asc()], out="_pos", rows_distinct=True)
     return ranked.join(sizes, "label").select(
         "patient_id", "label",
         F.when(F.col("_pos") <= F.round(F.col("n") * test_fraction), "test").otherwise("train").alias("split"),

@@ -141,8 +141,14 @@ def expand_copies(df: DataFrame, index: str, chunk: int = CHUNK) -> DataFrame:
     return small.unionByName(spread)
 
 
-def sequence_within(df: DataFrame, keys: list[str], order: list[Column], out: str = "seq") -> DataFrame:
-    """Number rows 1, 2, ... within each key in ``order``; exact copies get consecutive numbers."""
+def sequence_within(df: DataFrame, keys: list[str], order: list[Column], out: str = "seq",
+                    rows_distinct: bool = False) -> DataFrame:
+    """Number rows 1, 2, ... within each key in ``order``; exact copies get consecutive numbers.
+
+    ``rows_distinct`` skips the copy collapse when the caller knows no two rows are equal.
+    """
+    if rows_distinct:
+        return _sequence_distinct(df, keys, order, out)
     cols = df.columns
     counted = running_sum_within(collapse_copies(df), keys, order, COPIES, "_upto")
     expanded = expand_copies(counted, "_k")
@@ -150,13 +156,16 @@ def sequence_within(df: DataFrame, keys: list[str], order: list[Column], out: st
 
 
 def shift_within(df: DataFrame, keys: list[str], order: list[Column], cols: list[str],
-                 direction: int = -1, prefix: str = "_prev_") -> DataFrame:
+                 direction: int = -1, prefix: str = "_prev_", rows_distinct: bool = False) -> DataFrame:
     """Attach the previous (``direction=-1``) or next (``+1``) row's ``cols`` within each key.
 
     New columns are named ``prefix + col``.  The neighbour of a copy inside a
     group of exact copies is another copy, so only the first (or last) copy
-    takes its neighbour from the adjacent distinct row.
+    takes its neighbour from the adjacent distinct row.  ``rows_distinct``
+    skips the copy collapse when the caller knows no two rows are equal.
     """
+    if rows_distinct:
+        return _shift_distinct(df, keys, order, cols, direction, prefix)
     base = df.columns
     shifted = _shift_distinct(collapse_copies(df), keys, order, cols, direction, prefix)
     expanded = expand_copies(shifted, "_k")

@@ -40,11 +40,19 @@ def _store(df: DataFrame, warehouse: str | None, layer: str, name: str, stamp: s
 # ------------------------------------------------------------------ silver
 
 
+# Typed tables whose published rows leave out the load columns they carry (ingestion_timestamp,
+# batch_id); the stored tables keep them.
+WITHOUT_LOAD_COLUMNS = ("medication", "observation", "procedure")
+
+
 def silver_table(spark: SparkSession, source: str, name: str, warehouse: str | None = None,
                  as_of: dt.date = AS_OF) -> DataFrame:
     raw = raw_table(spark, source)
     df = silver.flatten_medications(raw, as_of) if name == "medication" else silver.FLATTENERS[name](raw)
-    return _store(df, warehouse, "silver", name, "silver_timestamp")
+    stored = _store(df, warehouse, "silver", name, "silver_timestamp")
+    if name in WITHOUT_LOAD_COLUMNS:
+        return stored.drop(*silver.CARRIED)
+    return stored
 
 
 def silver_patients(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

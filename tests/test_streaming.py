@@ -27,3 +27,20 @@ def test_alert_stream_equals_flagged_gaps(spark, odd):
     cols = ["patient_id", "encounter_id", "next_admit", "days_to_readmit"]
     batch = layers.readmission_gaps(spark, odd).where("readmit_30d").select(*cols).distinct()
     assert _bag(streams.stream_readmission_alerts(spark, odd), cols) == _bag(batch, cols)
+
+
+def test_aggregating_streams_equal_batch(spark, odd):
+    from pyspark.sql import functions as F
+
+    from clinlake.plans import governance
+
+    volume = ["year_month", "class_code", "encounter_count"]
+    assert _bag(streams.stream_encounter_volume(spark, odd), volume) == _bag(
+        layers.encounter_volume_monthly(spark, odd), volume)
+    labs = ["patient_id", "loinc_code", "value", "effective_datetime"]
+    assert _bag(streams.stream_latest_labs(spark, odd), labs) == _bag(layers.latest_labs(spark, odd), labs)
+    hourly = governance.audit_log(spark, odd).groupBy(
+        F.date_trunc("hour", "event_timestamp").alias("hour"), F.col("user").alias("user_name"),
+        F.col("schema").alias("schema_name")).agg(F.count(F.lit(1)).alias("access_count"))
+    cols = ["hour", "user_name", "schema_name", "access_count"]
+    assert _bag(streams.stream_access_counts(spark, odd), cols) == _bag(hourly, cols)

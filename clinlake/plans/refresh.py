@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.operators import gold, quality, silver
-from clinlake.operators.catalog import LAYERS, register_tables
+from clinlake.operators.catalog import LAYERS, PATIENT_COLUMN_COMMENTS, comment_columns, register_tables
 from clinlake.plans.layers import AS_OF
 from clinlake.session import checkpoint_dir, ensure_utc
 from clinlake.sources import bundles
@@ -117,6 +117,7 @@ def register_lakehouse_tables(spark: SparkSession, source: str, warehouse: str |
         "gold": {name: table_path(warehouse, "gold", name) for name in GOLD_TABLES},
     }
     registered = register_tables(spark, locations, replace=True, schema_root=f"{warehouse}/schemas")
+    comment_columns(spark, "`silver`.`patient`", PATIENT_COLUMN_COMMENTS)
     counts = [spark.table(f"`{layer}`.`{name}`").agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
         for layer in LAYERS for name in locations[layer]]

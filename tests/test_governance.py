@@ -43,3 +43,12 @@ def test_audit_rows_and_recent_window(spark):
     assert len(events[1]["query_hash"]) == 16 and events[2]["query_hash"] is None
     recent = audit.recent_sensitive_access(audit.audit_events(requests), dt.date(2025, 2, 1)).collect()
     assert [r["rank"] for r in recent] == [1] and recent[0]["user"] == "ana"
+
+
+def test_registered_patient_table_has_comments(spark, sf01):
+    from clinlake.plans import refresh
+
+    listing = refresh.register_lakehouse_tables(spark, sf01).collect()
+    assert {(r["layer"], r["table_name"]) for r in listing} >= {("silver", "patient"), ("gold", "patient_summary")}
+    comments = {r["col_name"]: r["comment"] for r in spark.sql("DESCRIBE TABLE `silver`.`patient`").collect()}
+    assert comments["mrn"] == "PII — Medical Record Number"

@@ -22,6 +22,8 @@ from clinlake.sources.tables import append_table, overwrite_table
 log = logging.getLogger(__name__)
 
 PARAMS = model.BoostParams()
+# Bumped whenever the stored model layout or feature preparation changes, so older folders are not reused.
+MODEL_FORMAT = 1
 
 
 def features(spark: SparkSession, source: str) -> DataFrame:
@@ -31,7 +33,7 @@ def features(spark: SparkSession, source: str) -> DataFrame:
 def model_path(spark: SparkSession, source: str, params: model.BoostParams = PARAMS,
                model_root: str | None = None) -> str:
     root = model_root or f"{checkpoint_dir(spark)}/models"
-    digest = hashlib.sha1(f"{source}|{sorted(params.as_dict().items())}".encode()).hexdigest()[:16]
+    digest = hashlib.sha1(f"{MODEL_FORMAT}|{source}|{sorted(params.as_dict().items())}".encode()).hexdigest()[:16]
     return f"{root}/readmission_{digest}"
 
 

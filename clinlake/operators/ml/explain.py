@@ -53,12 +53,19 @@ def waterfall(shap: DataFrame, inputs: DataFrame, patient: DataFrame) -> DataFra
     )
 
 
-def top_risk_factors(shap: DataFrame, scores: DataFrame, n: int = TOP_FACTORS) -> DataFrame:
-    """Per patient: risk score and the ``n`` features of largest absolute contribution, joined by ', '."""
+def top_risk_factors(shap: DataFrame, scores: DataFrame | None = None, n: int = TOP_FACTORS) -> DataFrame:
+    """Per patient: risk score and the ``n`` features of largest absolute contribution, joined by ', '.
+
+    Without ``scores`` the score is the sigmoid of the explained log-odds
+    margin, which equals the model's probability, so no join is needed.
+    """
     ranked = F.array_sort(
         F.arrays_zip(F.transform("contributions", lambda c: -F.abs(c)).alias("k"),
                      F.sequence(F.lit(0), F.lit(len(FEATURES) - 1)).alias("i")),
     )
     names = F.transform(F.slice(ranked, 1, n), lambda e: F.get(_names(), e["i"]))
-    return shap.join(scores, "patient_id").select(
-        "patient_id", "readmission_risk_score", F.array_join(names, ", ").alias("top_risk_factors"))
+    if scores is None:
+        rows = shap.withColumn("readmission_risk_score", 1.0 / (1.0 + F.exp(-F.col("margin"))))
+    else:
+        rows = shap.join(scores, "patient_id")
+    return rows.select("patient_id", "readmission_risk_score", F.array_join(names, ", ").alias("top_risk_factors"))

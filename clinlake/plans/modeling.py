@@ -108,11 +108,6 @@ def shap_values(spark: SparkSession, source: str) -> DataFrame:
     return model.shap_values(fitted, features(spark, source))
 
 
-def _all_scores(shap: DataFrame) -> DataFrame:
-    """Risk score of every explained patient: sigmoid of the log-odds margin."""
-    return shap.select("patient_id", (1.0 / (1.0 + F.exp(-F.col("margin")))).alias("readmission_risk_score"))
-
-
 def feature_importance(spark: SparkSession, source: str) -> DataFrame:
     return explain.feature_importance(shap_values(spark, source))
 
@@ -132,7 +127,7 @@ def explain_top_patient(spark: SparkSession, source: str) -> DataFrame:
 
 def top_risk_factors(spark: SparkSession, source: str) -> DataFrame:
     shap = shap_values(spark, source)
-    return explain.top_risk_factors(shap, _all_scores(shap))
+    return explain.top_risk_factors(shap)
 
 
 def explain_risk_factors(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
@@ -140,11 +135,11 @@ def explain_risk_factors(spark: SparkSession, source: str, warehouse: str | None
     fitted = fitted_model(spark, source)
     feats = features(spark, source)
     shap = model.shap_values(fitted, feats)
-    factors = explain.top_risk_factors(shap, _all_scores(shap))
+    factors = explain.top_risk_factors(shap)
     if warehouse:
         shap = shap.checkpoint()
         inputs = fitted.prepare(feats)
-        overwrite_table(explain.top_risk_factors(shap, _all_scores(shap)), warehouse, "gold", "patient_risk_factors")
+        overwrite_table(explain.top_risk_factors(shap), warehouse, "gold", "patient_risk_factors")
         overwrite_table(explain.feature_importance(shap), warehouse, "gold", "feature_importance")
         overwrite_table(explain.feature_effects(shap, inputs), warehouse, "gold", "feature_effects")
         top = metrics.top_scores(model.score(fitted, feats, prep.stratified_split(feats)), 1)

@@ -137,35 +137,35 @@ def stream_silver_observations(spark: SparkSession, source: str, folder: str | N
 # ------------------------------------------------------------------ aggregates
 
 
-def stream_encounter_volume(spark: SparkSession, source: str) -> DataFrame:
+def stream_encounter_volume(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
     """Monthly encounter counts per class, updated as encounters (including late ones) arrive."""
-    folder = stream_folder(spark, "encounter_volume")
+    folder = folder or stream_folder(spark, "encounter_volume")
     counts = gold.encounter_volume_monthly(silver.flatten_encounters(raw_stream(spark, source)))
     run_until_caught_up(counts, versioned_writer(f"{folder}/volume"), f"{folder}/checkpoint", mode="update")
     return read_latest(spark, f"{folder}/volume", ["year_month", "class_code"], counts.schema)
 
 
-def stream_latest_labs(spark: SparkSession, source: str) -> DataFrame:
+def stream_latest_labs(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
     """Latest value per patient and feature lab code, upserted as observations arrive.
 
     The streaming aggregation keeps one running ``max_by`` per key, so a late,
     older result never replaces a newer one.
     """
-    folder = stream_folder(spark, "latest_labs")
+    folder = folder or stream_folder(spark, "latest_labs")
     labs = gold.latest_labs(silver.flatten_observations(raw_stream(spark, source))).select(
         "patient_id", "loinc_code", "value", "effective_datetime")
     run_until_caught_up(labs, versioned_writer(f"{folder}/latest_labs"), f"{folder}/checkpoint", mode="update")
     return read_latest(spark, f"{folder}/latest_labs", ["patient_id", "loinc_code"], labs.schema)
 
 
-def stream_access_counts(spark: SparkSession, source: str) -> DataFrame:
+def stream_access_counts(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
     """Hourly access counts per user and layer; redelivered requests count once.
 
     Requests may arrive up to three days late: the watermark keeps windows and
     the request-id dedupe state open that long, then drops them.
     """
     ensure_utc(spark)
-    folder = stream_folder(spark, "access_counts")
+    folder = folder or stream_folder(spark, "access_counts")
     schema = spark.read.parquet(f"{source.rstrip('/')}/access_requests.parquet").schema
     requests = table_stream(spark, source, schema, "access_requests.parquet")
     counted = (
@@ -234,14 +234,14 @@ def readmission_alert_state(days: int = gold.READMIT_DAYS):
     return update
 
 
-def stream_readmission_alerts(spark: SparkSession, source: str) -> DataFrame:
+def stream_readmission_alerts(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
     """30-day readmission alerts that stay correct when stays arrive late or out of order.
 
     State per patient holds that patient's inpatient stays; each batch that
     touches a patient re-emits the patient's whole alert set under a new
     version, and readers keep the newest version per patient.
     """
-    folder = stream_folder(spark, "readmission_alerts")
+    folder = folder or stream_folder(spark, "readmission_alerts")
     stays = silver.flatten_encounters(raw_stream(spark, source)).where(F.col("class_code") == "IMP").select(
         "patient_id", "encounter_id", "start_datetime", "end_datetime", "batch_id")
     alerts = stays.groupBy("patient_id").applyInPandasWithState(

@@ -90,11 +90,17 @@ def silver_procedures(spark: SparkSession, source: str, warehouse: str | None =
 
 
 class Silver:
-    """The six typed tables of one landing folder, flattened lazily on first use."""
+    """The six typed tables of one landing folder, flattened lazily on first use.
 
-    def __init__(self, spark: SparkSession, source: str, as_of: dt.date = AS_OF):
+    Tables named in ``shared`` feed more than one branch of a plan; they end in
+    a round-robin exchange, which Spark reuses for every branch, so their JSON
+    is parsed once and only the narrow typed rows are shuffled.
+    """
+
+    def __init__(self, spark: SparkSession, source: str, as_of: dt.date = AS_OF, shared: tuple[str, ...] = ()):
         self.raw = raw_table(spark, source)
         self.as_of = as_of
+        self.shared = shared
         self._tables: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -102,7 +108,10 @@ class Silver:
             raise AttributeError(name)
         if name not in self._tables:
             fn = silver.FLATTENERS[name]
-            self._tables[name] = fn(self.raw, self.as_of) if name == "medication" else fn(self.raw)
+            df = fn(self.raw, self.as_of) if name == "medication" else fn(self.raw)
+            if name in self.shared:
+                df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+            self._tables[name] = df
         return self._tables[name]
 
 
@@ -117,8 +126,12 @@ def features_of(s: Silver) -> DataFrame:
     return gold.patient_features(summary_of(s), s.medication, s.observation, s.procedure)
 
 
+# The encounter table feeds both the visit counts and the readmission gaps of the summary.
+SUMMARY_SHARED = ("encounter",)
+
+
 def patient_summary(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    df = summary_of(Silver(spark, source))
+    df = summary_of(Silver(spark, source, shared=SUMMARY_SHARED))
     if warehouse:
         df = _store(df, warehouse, "gold", "patient_summary", "gold_timestamp")
         kpi = df.agg(F.count(F.lit(1)).alias("patients"),
@@ -128,7 +141,7 @@ def patient_summary(spark: SparkSession, source: str, warehouse: str | None = No
 
 
 def patient_features(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    df = features_of(Silver(spark, source))
+    df = features_of(Silver(spark, source, shared=SUMMARY_SHARED))
     if warehouse:
         df = _store(df, warehouse, "gold", "patient_features", "gold_timestamp")
         log.info("cohort: %s", gold.cohort_kpis(df).first().asDict())

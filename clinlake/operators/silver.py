@@ -1,13 +1,14 @@
 """Flatten raw FHIR resources into typed (silver) tables.
 
 Each ``flatten_*`` takes the raw resource table and returns one typed row per
-usable resource.  Parsing uses ``from_json`` with a declared schema that names
-only the fields the table needs, so the JSON reader skips everything else.
+usable resource.  Parsing uses a declared schema that names only the fields
+the table needs.
 Numbers that may arrive as strings are declared as strings and cast leniently.
 
-The parse is wrapped in ``inline(array(struct(...)))`` so that later filters on
-parsed fields cannot be pushed below the projection, which would make Spark
-parse the same document twice.
+Each document is parsed once into a variant (which also decides whether it is
+a valid JSON object) and cast to the declared schema.  The extraction is
+wrapped in ``inline(array(struct(...)))`` so that later filters on parsed
+fields cannot be pushed below the projection and repeat the work.
 """
 
 from __future__ import annotations
@@ -93,11 +94,13 @@ def parsed_resources(raw: DataFrame, resource_type: str, schema: str,
                                                "source_file", "batch_id")) -> DataFrame:
     """Rows of one type whose document is a valid JSON object, parsed once into ``r``.
 
-    The strict validity parse is materialised as a column first, so the
-    generator below evaluates it once per row.
+    The document is parsed once, into a variant, and materialised as a column;
+    validity and the declared schema both come from that variant.  Casting a
+    variant to the declared struct is lenient field by field: a value of an
+    unexpected type becomes NULL without voiding the rest of the row.
     """
     packed = F.struct(
-        F.from_json("raw_json", schema).alias("r"),
+        F.try_variant_get(F.col("_wrapped"), "$[0]", schema).alias("r"),
         single_object("raw_json", F.col("_wrapped")).alias("json_ok"),
         *[F.col(c) for c in carry],
     )

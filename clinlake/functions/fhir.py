@@ -6,7 +6,7 @@ Catalyst can prune and push down around it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Reference prefix removed from every FHIR reference before it is used as a key.
@@ -23,6 +23,16 @@ def wrapped_document(raw: Column | str) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
 
 
+def with_wrapped(df: DataFrame, text: str, name: str = "_w") -> DataFrame:
+    """``df`` plus its ``text`` column parsed once (``wrapped_document``) as column ``name``.
+
+    The parse is produced by a one-row generator, which the optimizer cannot
+    inline into later expressions, so every later use reads the same parse.
+    """
+    packed = F.struct(*[F.col(c) for c in df.columns], wrapped_document(text).alias(name))
+    return df.select(F.inline(F.array(packed)))
+
+
 def single_object(raw: Column | str, wrapped: Column) -> Column:
     """True when ``wrapped`` (see ``wrapped_document``) holds exactly one JSON object."""
     raw = F.col(raw) if isinstance(raw, str) else raw

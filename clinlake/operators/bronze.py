@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.functions.fhir import json_object_ok
+from clinlake.functions.fhir import json_object_ok, single_object, with_wrapped
 from clinlake.operators.silver import latest_version_key
 
 RAW_COLUMNS = ["raw_json", "resource_id", "ingestion_timestamp", "source_file", "batch_id", "resource_type"]
@@ -43,14 +43,18 @@ def dedupe_latest(raw: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_reason(raw: DataFrame) -> Column:
-    """Why a raw row cannot be flattened, or NULL for a usable row."""
-    parsed = F.from_json("raw_json", "resourceType string, subject struct<reference:string>")
-    subject = parsed["subject"]["reference"]
+def quarantine_reason(wrapped: Column) -> Column:
+    """Why a raw row cannot be flattened, or NULL for a usable row.
+
+    ``wrapped`` is the document parsed once as a one-element JSON array
+    (``wrapped_document``); its type and subject are read from that parse.
+    """
+    rtype = F.try_variant_get(wrapped, "$[0].resourceType", "string")
+    subject = F.try_variant_get(wrapped, "$[0].subject.reference", "string")
     return (
-        F.when(~json_object_ok("raw_json"), F.lit("invalid_json"))
+        F.when(~single_object("raw_json", wrapped), F.lit("invalid_json"))
         .when(F.col("resource_id") == "", F.lit("missing_id"))
-        .when(~F.coalesce(parsed["resourceType"] == F.col("resource_type"), F.lit(False)), F.lit("type_mismatch"))
+        .when(~F.coalesce(rtype == F.col("resource_type"), F.lit(False)), F.lit("type_mismatch"))
         .when(F.col("resource_type").isin(*FACT_TYPES) & (F.coalesce(subject, F.lit("")) == ""),
               F.lit("missing_subject"))
     )
@@ -58,7 +62,7 @@ def quarantine_reason(raw: DataFrame) -> Column:
 
 def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(usable rows, quarantined rows with a reason)."""
-    tagged = raw.withColumn("reason", quarantine_reason(raw))
+    tagged = with_wrapped(raw, "raw_json").withColumn("reason", quarantine_reason(F.col("_w"))).drop("_w")
     good = tagged.where(F.col("reason").isNull()).drop("reason")
     bad = tagged.where(F.col("reason").isNotNull()).select(
         "resource_type", "resource_id", "batch_id", "source_file", "reason"

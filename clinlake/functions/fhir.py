@@ -23,16 +23,22 @@ def wrapped_document(raw: Column | str) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
 
 
-def with_wrapped(df: DataFrame, text: str, name: str = "_w") -> DataFrame:
-    """``df`` plus its ``text`` column parsed once (``wrapped_document``) as column ``name``.
+def materialise(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` plus column ``name`` computed once per row.
 
-    The parse is produced by a one-row generator, which the optimizer cannot
-    inline into later expressions, so every later use reads the same parse.
+    The value is produced by a one-row generator, which the optimizer cannot
+    inline into later expressions, so an expensive value (a JSON parse) used
+    several times downstream is still computed once.
     """
-    packed = F.struct(*[F.col(c) for c in df.columns], wrapped_document(text).alias(name))
+    packed = F.struct(*[F.col(c) for c in df.columns], value.alias(name))
     return df.select(F.inline(F.array(packed)))
 
 
+def with_wrapped(df: DataFrame, text: str, name: str = "_w") -> DataFrame:
+    """``df`` plus its ``text`` column parsed once (``wrapped_document``) as column ``name``."""
+    return materialise(df, name, wrapped_document(text))
+
+
 def single_object(raw: Column | str, wrapped: Column) -> Column:
     """True when ``wrapped`` (see ``wrapped_document``) holds exactly one JSON object."""
     raw = F.col(raw) if isinstance(raw, str) else raw

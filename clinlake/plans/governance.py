@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clinlake.operators import audit, privacy
 from clinlake.operators.quality import FORBIDDEN_GOLD_COLUMNS
-from clinlake.plans.layers import AS_OF, Silver, features_of
+from clinlake.plans.layers import AS_OF, SUMMARY_SHARED, Silver, features_of
 from clinlake.session import ensure_utc
 from clinlake.sources.tables import append_table, ensure_table, overwrite_table, read_source
 
@@ -41,7 +41,7 @@ def mask_personal_tables(spark: SparkSession, source: str, warehouse: str | None
 
 def masked_feature_export(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Feature rows with the patient id replaced by its SHA-256, for sharing outside the care team."""
-    export = privacy.pseudonymise_key(features_of(Silver(spark, source)))
+    export = privacy.pseudonymise_key(features_of(Silver(spark, source, shared=SUMMARY_SHARED)))
     leaked = [c for c in FORBIDDEN_GOLD_COLUMNS if c in export.columns]
     if leaked:
         raise ValueError(f"refusing to export personal columns: {leaked}")

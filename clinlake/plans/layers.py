@@ -117,6 +117,9 @@ class Silver:
 
 # ------------------------------------------------------------------ gold
 
+# The encounter table feeds both the visit counts and the readmission gaps of the summary.
+SUMMARY_SHARED = ("encounter",)
+
 
 def summary_of(s: Silver) -> DataFrame:
     return gold.patient_summary(s.patient, s.condition, s.encounter, s.as_of)
@@ -126,10 +129,6 @@ def features_of(s: Silver) -> DataFrame:
     return gold.patient_features(summary_of(s), s.medication, s.observation, s.procedure)
 
 
-# The encounter table feeds both the visit counts and the readmission gaps of the summary.
-SUMMARY_SHARED = ("encounter",)
-
-
 def patient_summary(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     df = summary_of(Silver(spark, source, shared=SUMMARY_SHARED))
     if warehouse:
@@ -162,7 +161,7 @@ def latest_labs(spark: SparkSession, source: str) -> DataFrame:
 
 
 def condition_prevalence(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    s = Silver(spark, source)
+    s = Silver(spark, source, shared=("condition", *SUMMARY_SHARED))
     df = gold.condition_prevalence(s.condition, summary_of(s))
     return _store(df, warehouse, "gold", "condition_prevalence", "gold_timestamp")
 
@@ -173,13 +172,13 @@ def encounter_volume_monthly(spark: SparkSession, source: str, warehouse: str |
 
 
 def readmission_by_condition(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    s = Silver(spark, source)
+    s = Silver(spark, source, shared=("condition", *SUMMARY_SHARED))
     df = gold.readmission_by_condition(s.condition, summary_of(s))
     return _store(df, warehouse, "gold", "readmission_by_condition", "gold_timestamp")
 
 
 def cohort_kpis(spark: SparkSession, source: str) -> DataFrame:
-    return gold.cohort_kpis(features_of(Silver(spark, source)))
+    return gold.cohort_kpis(features_of(Silver(spark, source, shared=SUMMARY_SHARED)))
 
 
 def top_conditions_by_prevalence(spark: SparkSession, source: str, n: int = 20) -> DataFrame:

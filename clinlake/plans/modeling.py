@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.operators.ml import explain, metrics, model, prep
-from clinlake.plans.layers import Silver, features_of
+from clinlake.plans.layers import SUMMARY_SHARED, Silver, features_of
 from clinlake.session import checkpoint_dir
 from clinlake.sources.tables import append_table, overwrite_table
 
@@ -27,7 +27,7 @@ MODEL_FORMAT = 1
 
 
 def features(spark: SparkSession, source: str) -> DataFrame:
-    return features_of(Silver(spark, source))
+    return features_of(Silver(spark, source, shared=SUMMARY_SHARED))
 
 
 def model_path(spark: SparkSession, source: str, params: model.BoostParams = PARAMS,

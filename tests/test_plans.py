@@ -52,3 +52,9 @@ def test_typed_scan_reads_only_its_type_and_columns(spark, sf01):
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "EqualTo(resource_type,Condition)" in scan
     assert "resource_id" not in scan.split("ReadSchema:")[1]
+
+
+@pytest.mark.parametrize("job", [layers.silver_conditions, layers.silver_patients, checks.quarantine_bad_resources])
+def test_each_document_is_parsed_once(spark, sf01, job):
+    plan = job(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1 and "from_json" not in plan

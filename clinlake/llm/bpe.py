@@ -3,7 +3,7 @@
 A merge joins neighbouring bytes only if some token of the vocabulary holds
 them side by side.  Wherever two neighbouring bytes of a word never occur so,
 the word can be cut for certain: its fragments are encoded independently and
-their ids concatenated.  Fragments and words recur, so both are remembered.
+their ids concatenated.  Words recur, so what they give is remembered.
 
 Vocabularies are ``tokenizers`` JSON files of BPE models with an end-of-word
 suffix, lower-casing and byte-level symbols.
@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from clinlake.llm.text import per_slice
 # Characters with the Unicode property White_Space.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 CHUNK = re.compile(f"[^{WHITE_SPACE}]+")
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 
 def byte_symbols() -> list[str]:
@@ -46,7 +47,8 @@ class ForcedBoundaryBpe:
         self.end = model["end_of_word_suffix"]
         self.ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
+        # A pair of ids is one number; merges are ranked in the order of the file.
+        self.merges = {self.ids[a] << 32 | self.ids[b]: (rank, self.ids[a + b]) for rank, (a, b) in enumerate(model["merges"])}
         self.tokens = [""] * (1 + max([*self.ids.values(), *self.special.values()]))
         for token, i in (self.ids | self.special).items():
             self.tokens[i] = token
@@ -54,34 +56,32 @@ class ForcedBoundaryBpe:
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.symbols = byte_symbols()
-        self.fragments: dict[tuple[str, bool], list[int]] = {}
+        self.known: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
 
     def encode_fragment(self, fragment: str, ends_word: bool) -> list[int]:
         """Ids of a run of byte symbols: the merge of lowest rank is applied until none is left."""
-        parts = list(fragment)
-        if ends_word:
-            parts[-1] += self.end
-        while len(parts) > 1:
-            ranks = [self.ranks.get(pair, len(self.ranks)) for pair in zip(parts, parts[1:], strict=False)]
-            rank = min(ranks)
-            if rank == len(self.ranks):
-                break
-            at = ranks.index(rank)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ids[p] for p in parts if p in self.ids]
-
-    def encode_word(self, word: str) -> list[int]:
+        symbols = [*fragment[:-1], fragment[-1] + self.end] if ends_word else fragment
+        ids = [self.ids[s] for s in symbols if s in self.ids]
+        find, none = self.merges.get, (len(self.merges), 0)
+        merges = [find(a << 32 | b, none) for a, b in zip(ids, ids[1:], strict=False)]
+        while merges and (best := min(merges)) is not none:
+            at = merges.index(best)
+            ids[at:at + 2] = [best[1]]
+            del merges[at]
+            if at:
+                merges[at - 1] = find(ids[at - 1] << 32 | ids[at], none)
+            if at < len(merges):
+                merges[at] = find(ids[at] << 32 | ids[at + 1], none)
+        return ids
+
+    def encode_word(self, word: str) -> array:
         """Ids of one word: cut where no token can join two bytes, encode the fragments, concatenate."""
-        symbols = "".join([self.symbols[b] for b in word.encode()])
-        cuts = [0, *[i for i in range(1, len(symbols)) if symbols[i - 1:i + 1] not in self.joined], len(symbols)]
-        out = []
-        for start, end in zip(cuts, cuts[1:], strict=False):
-            key = symbols[start:end], end == len(symbols)
-            ids = self.fragments.get(key)
-            if ids is None:
-                ids = self.fragments[key] = self.encode_fragment(*key)
-            out += ids
+        symbols = word if word.isascii() else "".join([self.symbols[b] for b in word.encode()])
+        last, out, start = len(symbols), array("I"), 0
+        for end in [i for i in range(1, last) if symbols[i - 1:i + 1] not in self.joined] + [last]:
+            out.extend(self.encode_fragment(symbols[start:end], end == last))
+            start = end
         return out
 
     def encode(self, text: str) -> bytes:
@@ -96,17 +96,23 @@ class ForcedBoundaryBpe:
         if not text.isascii():
             # Characters are lower-cased one by one, so a sigma that ends a word is no exception.
             text = unicodedata.normalize("NFC", text).replace("\N{GREEK CAPITAL LETTER SIGMA}", "\N{GREEK SMALL LETTER SIGMA}")
-        if len(self.chunks) + len(self.fragments) > REMEMBERED:
-            self.chunks, self.fragments = {}, {}
-        known, out = self.chunks, []
+        if len(self.chunks) + len(self.known) > REMEMBERED:
+            self.chunks, self.known = {}, {}
+        find, out = self.chunks.get, []
         for chunk in CHUNK.findall(text.lower()):
-            ids = known.get(chunk)
+            ids = find(chunk)
             if ids is None:
-                ids = known[chunk] = np.array(
-                    [i for word in self.words.findall(chunk) for i in self.encode_word(word)], "<u4").tobytes()
+                ids = self.chunks[chunk] = b"".join(map(self.encode_known, self.words.findall(chunk)))
             out.append(ids)
         return b"".join(out)
 
+    def encode_known(self, word: str) -> bytes:
+        """As ``encode_word``, but every word is encoded once."""
+        ids = self.known.get(word)
+        if ids is None:
+            ids = self.known[word] = self.encode_word(word).tobytes()
+        return ids
+
     def decode(self, ids: bytes) -> str:
         """The tokens of ``ids``, word ends and special tokens included, joined by spaces."""
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))

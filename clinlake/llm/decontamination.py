@@ -14,16 +14,20 @@ item's question and of its answer.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from clinlake.llm.text import WordBatch, gram_hashes, gram_starts, per_slice
+from clinlake.llm.text import ALPHANUMERIC, WordBatch, gram_hashes, gram_starts, per_slice
 
 BLOCK = 8  # items that share their greatest impacts
 RUN = 5  # words
@@ -62,8 +66,13 @@ class Runs(NamedTuple):
         return float(np.isin(self.hashes, held).mean())
 
 
+def words_of(texts: pa.Array) -> WordBatch:
+    """Lower-cased runs of letters and digits, so that punctuation around a copy does not hide it."""
+    return WordBatch(pc.utf8_lower(texts), ALPHANUMERIC)
+
+
 def _words(texts: list[str]) -> list[np.ndarray]:
-    batch = WordBatch(pa.array(texts, pa.string()))
+    batch = words_of(pa.array(texts, pa.string()))
     words = batch.hashes()
     return [words[a:b] for a, b in zip(batch.first, batch.first[1:], strict=False)]
 
@@ -86,33 +95,38 @@ class ItemIndex:
         impact = rarity[where] * n * (k1 + 1) / (n + k1 * (1 - b + b * lengths[item] / lengths.mean()))
         share = (impact / np.bincount(item, impact)[item]).astype(np.float32)
         blocks = -(-len(items) // BLOCK)
-        self.impacts = np.zeros((len(self.terms) + 1, blocks * BLOCK), np.float32)
+        self.impacts = np.zeros((len(self.terms), blocks * BLOCK), np.float32)
         self.impacts[where, item] = share
-        self.greatest = self.impacts.reshape(len(self.terms) + 1, blocks, BLOCK).max(axis=2)
+        self.greatest = self.impacts.reshape(len(self.terms), blocks, BLOCK).max(axis=2)
         self.questions, self.answers = [Runs.of(q) for q in questions], [Runs.of(a) for a in answers]
 
     def search(self, texts: pa.Array, threshold: float, overlap: float) -> list[tuple[int, int]]:
         """(text, item) of every verified match."""
-        batch = WordBatch(texts)
+        batch = words_of(texts)
         words = batch.hashes()
-        if not len(words):
-            return []
-        at = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
-        terms = np.where(self.terms[at] == words, at, len(self.terms))
         # Passages are two neighbouring steps, each as long as the longest item.
-        step = self.longest
-        steps = -(-batch.counts // step)
+        steps = -(-batch.counts // self.longest)
         text = np.repeat(np.arange(batch.n), steps)
-        first = np.concatenate([[0], np.cumsum(steps)[:-1]])
-        start = batch.first[text] + (np.arange(len(text)) - first[text]) * step
-        sums = np.add.reduceat(self.greatest[terms], start, axis=0)
-        follows = np.append(text[1:] == text[:-1], False)
-        sums[:-1] += sums[1:] * follows[:-1, None]
-        found = set()
-        for p, block in zip(*np.nonzero(sums >= threshold), strict=True):
-            end = min(start[p] + 2 * step, batch.first[text[p] + 1])
+        before = np.cumsum(steps) - steps
+        start = batch.first[text] + (np.arange(len(text)) - before[text]) * self.longest
+        # The distinct indexed terms of each step.
+        at = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
+        known = np.flatnonzero(self.terms[at] == words)
+        step = np.searchsorted(start, known, "right") - 1
+        step, terms = np.divmod(np.unique(step * len(self.terms) + at[known]), len(self.terms))
+        if not len(terms):
+            return []
+        present, first = np.unique(step, return_index=True)
+        most = np.zeros((len(start) + 1, self.greatest.shape[1]), np.float32)
+        most[present] = np.add.reduceat(self.greatest[terms], first, axis=0)
+        last = np.append(text[1:] != text[:-1], True)
+        most[:-1] += np.where(last[:, None], 0, most[1:])
+        bounds, found = np.searchsorted(step, np.arange(len(start) + 2)), set()
+        for p, block in zip(*np.nonzero(most[:-1] >= threshold), strict=True):
+            ends = p + 1 if last[p] else p + 2
             own = slice(block * BLOCK, (block + 1) * BLOCK)
-            scores = self.impacts[np.unique(terms[start[p]:end]), own].sum(axis=0)
+            scores = self.impacts[np.unique(terms[bounds[p]:bounds[ends]]), own].sum(axis=0)
+            end = start[ends] if ends < len(start) and text[ends] == text[p] else batch.first[text[p] + 1]
             for item in np.flatnonzero(scores >= threshold) + own.start:
                 if (text[p], item) not in found and self._verified(words[start[p]:end], item, overlap):
                     found.add((int(text[p]), int(item)))
@@ -122,47 +136,69 @@ class ItemIndex:
         return all(runs[item].share_in(passage) >= overlap for runs in (self.questions, self.answers))
 
 
-def find_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-               item_column: str = "item_id", threshold: float = 0.6, overlap: float = 0.8,
-               index_items: int = 512, pass_items: int = 16_384) -> DataFrame:
-    """One row (document id, item id) for every item found in a document.
+class Matcher(NamedTuple):
+    """Broadcast indexes and the limits for a match."""
+
+    indexes: Broadcast
+    threshold: float
+    overlap: float
+
+    def search(self, texts: pa.Array) -> list[tuple[int, object]]:
+        """(text, item id) of every match, each once."""
+        found = {(text, index.ids[item]) for index in self.indexes.value
+                 for text, item in index.search(texts, self.threshold, self.overlap)}
+        return sorted(found, key=repr)
 
-    ``items`` has an id and either ``question`` and ``answer``, or one ``text_column`` that ``split_answer`` divides;
-    items without a word are left out.  Indexes of ``index_items`` items are broadcast, ``pass_items`` items at a
-    time; a larger benchmark takes more passes over the documents.  Null and empty documents match nothing.
+
+def matchers(items: DataFrame, text_column: str = "text", item_column: str = "item_id", threshold: float = 0.7,
+             overlap: float = 0.8, index_items: int = 512, pass_items: int = 16_384) -> Iterator[Matcher]:
+    """Indexes of a benchmark, about ``pass_items`` items at a time: a larger one takes more passes over the documents.
+
+    ``items`` has an id and either ``question`` and ``answer``, or one text that ``split_answer`` divides.  Items
+    without a word are left out.  ``threshold`` is the share of an item's own score that a passage must reach,
+    ``overlap`` the share of the word runs of question and answer that it must hold.
     """
-    spark = docs.sparkSession
     own = ["question", "answer"] if {"question", "answer"} <= set(items.columns) else [text_column]
     parts = items.select(F.col(item_column).alias("item"), *own)
     passes = max(1, -(-parts.count() // pass_items))
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    schema = T.StructType([rows.schema["id"], parts.schema["item"]])
-    arrow_type = to_arrow_type(parts.schema["item"].dataType)
+    for number in range(passes):
+        rows = parts.where(F.pmod(F.xxhash64("item", *own), F.lit(passes)) == number).collect()
+        found = {Item(r[0], r[1] or "", r[2] or "") if len(own) == 2 else Item(r[0], *split_answer(r[1] or "")) for r in rows}
+        usable = sorted((i for i in found if any(map(len, _words([i.question, i.answer])))), key=repr)
+        indexes = [ItemIndex(usable[i:i + index_items]) for i in range(0, len(usable), index_items)]
+        yield Matcher(items.sparkSession.sparkContext.broadcast(indexes), threshold, overlap)
 
-    def one_pass(number: int) -> DataFrame:
-        picked = parts.where(F.pmod(F.xxhash64("item", *own), F.lit(passes)) == number).collect()
-        texts = [Item(r[0], r[1] or "", r[2] or "") if len(own) == 2 else Item(r[0], *split_answer(r[1] or "")) for r in picked]
-        usable = sorted({t for t in texts if t.question.strip() or t.answer.strip()}, key=repr)
-        indexes = spark.sparkContext.broadcast(
-            [ItemIndex(usable[i:i + index_items]) for i in range(0, len(usable), index_items)])
 
+def find_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+               item_column: str = "item_id", **options: float) -> DataFrame:
+    """One row (document id, item id) for every item found in a document; ``options`` are those of ``matchers``.
+
+    Null and empty documents match nothing.
+    """
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    item = items.select(F.col(item_column).alias("item")).schema["item"]
+    schema, item_type = T.StructType([rows.schema["id"], item]), to_arrow_type(item.dataType)
+
+    def found(matcher: Matcher) -> DataFrame:
         def search(batch: pa.RecordBatch) -> pa.RecordBatch:
-            found = sorted({(text, index.ids[item]) for index in indexes.value
-                            for text, item in index.search(batch.column("text"), threshold, overlap)}, key=repr)
+            pairs = matcher.search(batch.column("text"))
             return pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array([t for t, _ in found], pa.int64())), pa.array([i for _, i in found], arrow_type)],
+                [batch.column("id").take(pa.array([t for t, _ in pairs], pa.int64())), pa.array([i for _, i in pairs], item_type)],
                 ["id", "item"])
 
         return rows.mapInArrow(per_slice(search, "text"), schema)
 
-    out = one_pass(0)
-    for number in range(1, passes):
-        out = out.unionByName(one_pass(number))
-    return out.withColumnsRenamed({"id": id_column, "item": item_column})
+    every = [found(m) for m in matchers(items, text_column, item_column, **options)]
+    return reduce(DataFrame.unionByName, every).withColumnsRenamed({"id": id_column, "item": item_column})
+
 
+def drop_contaminated(docs: DataFrame, items: DataFrame, text_column: str = "text", item_column: str = "item_id",
+                      **options: float) -> DataFrame:
+    """The rows, with all their columns, in which no item is found."""
+    for matcher in matchers(items, text_column, item_column, **options):
+        def clean(batch: pa.RecordBatch, matcher: Matcher = matcher) -> pa.RecordBatch:
+            found = {text for text, _ in matcher.search(batch.column(text_column))}
+            return batch.filter(pa.array([i not in found for i in range(batch.num_rows)], pa.bool_()))
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                      **options: object) -> DataFrame:
-    """The rows, with all their columns, in which no item is found; rows without an id are kept."""
-    found = find_items(docs, items, id_column, text_column, **options).select(F.col(id_column).alias("_found"))
-    return docs.join(found, docs[id_column] == found["_found"], "left_anti")
+        docs = docs.mapInArrow(per_slice(clean, text_column), docs.schema)
+    return docs

@@ -186,7 +186,7 @@ def measure(docs: DataFrame, model: SpellingModel, id_column: str = "doc_id", te
 
 
 def apply_rules(measured: DataFrame, min_words: int = 50, max_repeated: int = 50, spread: float = 6.0,
-                least_margin: float = 0.15) -> DataFrame:
+                least_margin: float = 0.3) -> DataFrame:
     """``measured`` with ``base_failed``, the language's ``band`` of log-perplexity and ``kept``.
 
     The base rules reject texts of fewer than ``min_words`` words or with over ``max_repeated`` percent repeated words.

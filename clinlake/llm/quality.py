@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinlake.llm.text import WORDS, WordBatch, gram_hashes, gram_starts, per_slice, slices
+from clinlake.llm.text import ALPHANUMERIC, WORDS, WordBatch, gram_hashes, gram_starts, per_slice, slices
 
 BITS = 18
 SCALE = 10.0  # a text's shares sum to this for each n-gram length
 
-# Letters, digits and all bytes beyond ASCII form words; runs of other signs are words of their own.
-TOKENS = np.where(WORDS == 0, 0, 2).astype(np.uint8)
-TOKENS[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = 1
+# Runs of signs are words of their own (class 2).
+TOKENS = np.where(ALPHANUMERIC == 1, 1, 2 * WORDS).astype(np.uint8)
+AGAIN = 0  # the bucket of a word that follows itself, whatever it is, directly or after one other
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -34,8 +34,12 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
     for n in (1, 2):
         counts = np.maximum(batch.counts - (n - 1), 0)
         ends = np.cumsum(counts)
-        buckets = gram_hashes(words, gram_starts(batch.first, n), n) >> np.uint64(64 - BITS)
-        yield buckets.astype(np.int64), ends - counts, ends
+        starts = gram_starts(batch.first, n)
+        buckets = (gram_hashes(words, starts, n) >> np.uint64(64 - BITS)).astype(np.int64)
+        if n == 2:
+            later = np.minimum(starts + 2, np.repeat(batch.first[1:], counts) - 1)
+            buckets[(words[starts] == words[starts + 1]) | (words[starts] == words[later])] = AGAIN
+        yield buckets, ends - counts, ends
 
 
 class QualityModel:

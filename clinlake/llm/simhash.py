@@ -121,11 +121,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return found.join(named, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` with the smallest id of each group of near-duplicates; one row for each id.
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                         size: int = SHINGLE) -> DataFrame:
+    """One row of each group of near-duplicates, with all its columns: the one with the smallest id.
 
-    Rows without an id are kept only if their whole group has none.
+    If several rows have that id, one of them stays.
     """
-    kept = near_duplicates(docs, id_column, text_column).select(F.col("component_id").alias("_kept")).distinct()
+    groups = near_duplicates(docs, id_column, text_column, size)
+    kept = groups.select(F.col("component_id").alias("_kept")).distinct()
     rows = docs.join(kept, docs[id_column].eqNullSafe(kept["_kept"]), "left_semi")
-    return rows.dropDuplicates([id_column])
+    same_id = Window.partitionBy(id_column).orderBy(F.xxhash64(text_column))
+    return rows.withColumn("_copy", F.row_number().over(same_id)).where("_copy = 1").drop("_copy")

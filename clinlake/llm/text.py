@@ -21,6 +21,10 @@ SLICE_BYTES = 2_000_000
 WORDS = np.ones(256, np.uint8)
 WORDS[[9, 10, 11, 12, 13, 32]] = 0
 
+# ASCII letters and digits and all bytes beyond ASCII are class 1, the rest class 0.
+ALPHANUMERIC = np.zeros(256, np.uint8)
+ALPHANUMERIC[[*b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", *range(128, 256)]] = 1
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 

@@ -95,10 +95,13 @@ class ChunkedTokenizer:
     """A byte-level tokenizer that encodes each distinct chunk of text once.
 
     Its split pattern never joins characters across the start of a chunk: a run of characters other
-    than white space with the one space before it.  So chunks can be encoded apart and remembered.
+    than white space with the one space before it, or a plain word of one apart from the punctuation
+    that follows.  So chunks can be encoded apart and remembered.
     """
 
-    CHUNK = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]")
+    CHUNK = re.compile(
+        f" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]++(?=[.,;:!?{WHITE_SPACE}])| ?[^{WHITE_SPACE}]+"
+        f"|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]")
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one thread for each of Spark's tasks
@@ -106,20 +109,41 @@ class ChunkedTokenizer:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Every symbol of a token stands for one byte.
+        self.lengths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.lengths[i] = len(token)
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, chunks: list[str]) -> None:
+        """Encode new chunks as lines of one text; the lengths of its tokens tell where each one ends."""
+        lines = [c for c in chunks if not c.isspace()]
+        ids = self._encode("".join(["\n" + c for c in lines]))
+        sizes = np.array([1 + len(c.encode()) for c in lines], np.int64)
+        after = np.cumsum(self.lengths[ids])
+        ends = np.searchsorted(after, np.cumsum(sizes)) + 1
+        starts = np.concatenate([[0], ends[:-1]]) + 1  # without the line break
+        data = ids.tobytes()
+        self.known.update((c, data[4 * a:4 * b]) for c, a, b in zip(lines, starts.tolist(), ends.tolist(), strict=True))
+        self.known.update((c, self._encode(c).tobytes()) for c in chunks if c.isspace())
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
         if len(self.known) > REMEMBERED:
             self.known = {}
-        chunks = [None if text and any(s in text for s in self.special) else self.CHUNK.findall(text or "") for text in texts]
-        new = list({c for own in chunks if own for c in own if c not in self.known})
-        self.known.update(zip(new, self._encode(new), strict=True))
-        whole = iter(self._encode([t for t, own in zip(texts, chunks, strict=True) if own is None]))
-        return [next(whole) if own is None else b"".join(map(self.known.__getitem__, own)) for own in chunks]
+        whole = [bool(text) and any(s in text for s in self.special) for text in texts]
+        chunks = [[] if alone else self.CHUNK.findall(text or "") for text, alone in zip(texts, whole, strict=True)]
+        found = [list(map(self.known.get, own)) for own in chunks]
+        new = {c for own, ids in zip(chunks, found, strict=True) if None in ids
+               for c, known in zip(own, ids, strict=True) if known is None}
+        if new:
+            self._learn(list(new))
+            found = [list(map(self.known.get, own)) if None in ids else ids for own, ids in zip(chunks, found, strict=True)]
+        return [self._encode(text).tobytes() if alone else b"".join(ids)
+                for text, ids, alone in zip(texts, found, whole, strict=True)]
 
 
 _TOKENIZERS: dict[int, ChunkedTokenizer] = {}

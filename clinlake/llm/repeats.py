@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clinlake.llm.components import checkpointed
 from clinlake.llm.text import WORD_POWERS, WordBatch, gram_hashes, gram_starts, mix, per_slice, span_hashes
 
 SIZE = 35
@@ -109,8 +110,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     seeds = keyed.select(*KEY, "text").mapInArrow(
         per_slice(stretches, "text"), "k1 long, k2 int, anchor long, stretch long")
-    repeated = seeds.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"), (F.min("stretch") == F.max("stretch")).alias("settled")).where("n > 1")
+    # Stored, so that Spark can split the other side of the join where one passage fills the corpus.
+    repeated = checkpointed(seeds.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("stretch") == F.max("stretch")).alias("settled")).where("n > 1"))
     anchors = seeds.join(repeated, "anchor").groupBy(*KEY).agg(
         F.collect_set(F.when(F.col("settled"), F.col("anchor"))).alias("settled"),
         F.collect_set(F.when(~F.col("settled"), F.col("anchor"))).alias("open"))

@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from clinlake.llm.text import per_slice
+from clinlake.llm.text import DistinctChunks, per_slice
 
 # Characters with the Unicode property White_Space.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
@@ -142,8 +142,8 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", te
     shared = _Shared(docs, vocabulary)
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        bpe = shared.get()
-        found = [bpe.encode(text) if text else b"" for text in batch.column("text").to_pylist()]
+        bpe, chunks = shared.get(), DistinctChunks(batch.column("text"))
+        found = chunks.join([bpe.encode(piece.decode()) for piece in chunks.pieces])
         return pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], ["id", "token_ids"])
 
     schema = T.StructType([ids.schema["id"], T.StructField("token_ids", T.BinaryType())])

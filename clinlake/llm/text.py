@@ -115,6 +115,34 @@ class WordBatch:
         return np.repeat(np.arange(self.n), self.counts)
 
 
+class DistinctChunks:
+    """Texts as sequences of chunks: a word with the white space before it, and what follows the last word.
+
+    ``pieces`` holds each distinct chunk once, so that work on chunks that does not depend on their
+    neighbours is done once for each and spread over all texts by ``join``.
+    """
+
+    def __init__(self, texts: pa.Array):
+        batch = WordBatch(texts)
+        ends = np.insert(batch.end, batch.first[1:], batch.offsets[1:])
+        starts = np.concatenate([[0], ends[:-1]])
+        self.bounds = batch.first + np.arange(batch.n + 1)
+        hashes = span_hashes(_BYTE[batch.bytes], starts, ends, BYTE_POWERS)
+        _, index, self.which = np.unique(hashes, return_index=True, return_inverse=True)
+        data = batch.bytes.tobytes()
+        self.pieces = [data[a:b] for a, b in zip(starts[index].tolist(), ends[index].tolist(), strict=True)]
+
+    def join(self, results: list[bytes]) -> list[bytes]:
+        """For each text the ``results`` of its chunks, given as 32-bit integers, one after another."""
+        flat = np.frombuffer(b"".join(results), "<u4")
+        sizes = np.fromiter(map(len, results), np.int64, len(results)) // 4
+        begin, size = (np.cumsum(sizes) - sizes)[self.which], sizes[self.which]
+        upto = np.concatenate([[0], np.cumsum(size)])
+        joined = flat[np.repeat(begin - upto[:-1], size) + np.arange(upto[-1])].tobytes()
+        cuts = (4 * upto[self.bounds]).tolist()
+        return [joined[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+
+
 def gram_starts(first: np.ndarray, n: int) -> np.ndarray:
     """Positions at which ``n`` consecutive words of one text start."""
     counts = np.maximum(np.diff(first) - (n - 1), 0)

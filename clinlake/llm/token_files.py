@@ -21,13 +21,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinlake.llm.bpe import REMEMBERED, WHITE_SPACE
-from clinlake.llm.text import slices
+from clinlake.llm.text import DistinctChunks, slices
 
 BLOCK = 512  # places of a directory entry
 _ONES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).sum(axis=1).astype(np.uint8)
@@ -94,14 +95,12 @@ class Codes:
 class ChunkedTokenizer:
     """A byte-level tokenizer that encodes each distinct chunk of text once.
 
-    Its split pattern never joins characters across the start of a chunk: a run of characters other
-    than white space with the one space before it, or a plain word of one apart from the punctuation
-    that follows.  So chunks can be encoded apart and remembered.
+    Its split pattern never joins characters across the end of a word, so words can be encoded apart, each
+    with the white space before it, and remembered.
     """
 
-    CHUNK = re.compile(
-        f" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]++(?=[.,;:!?{WHITE_SPACE}])| ?[^{WHITE_SPACE}]+"
-        f"|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]")
+    # Words end at ASCII white space here; texts with any other are encoded whole.
+    OTHER_SPACE = re.compile("[" + WHITE_SPACE.replace("\t-\r ", "") + "]")
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one thread for each of Spark's tasks
@@ -113,37 +112,36 @@ class ChunkedTokenizer:
         self.lengths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, i in self.tokenizer.get_vocab().items():
             self.lengths[i] = len(token)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Encode new chunks as lines of one text; the lengths of its tokens tell where each one ends."""
-        lines = [c for c in chunks if not c.isspace()]
-        ids = self._encode("".join(["\n" + c for c in lines]))
-        sizes = np.array([1 + len(c.encode()) for c in lines], np.int64)
-        after = np.cumsum(self.lengths[ids])
-        ends = np.searchsorted(after, np.cumsum(sizes)) + 1
-        starts = np.concatenate([[0], ends[:-1]]) + 1  # without the line break
-        data = ids.tobytes()
-        self.known.update((c, data[4 * a:4 * b]) for c, a, b in zip(lines, starts.tolist(), ends.tolist(), strict=True))
-        self.known.update((c, self._encode(c).tobytes()) for c in chunks if c.isspace())
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def _learn(self, chunks: list[bytes]) -> None:
+        """Encode new chunks one after another in one text; the lengths of its tokens tell where each one ends."""
+        lines = [c for c in chunks if c[:1].isspace() and not c.isspace()]
+        ids = self._encode(b"".join(lines).decode())
+        ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(c) for c in lines])) + 1
+        data, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
+        self.known.update((c, data[a:b]) for c, a, b in zip(lines, cuts, cuts[1:], strict=False))
+        self.known.update((c, self._encode(c.decode()).tobytes()) for c in set(chunks).difference(lines))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
+        whole = {i: text for i, text in enumerate(texts.to_pylist())
+                 if text and (self.OTHER_SPACE.search(text) or any(s in text for s in self.special))}
+        if whole:
+            texts = pc.if_else(pa.array([i in whole for i in range(len(texts))]), "", texts)
+        chunks = DistinctChunks(texts)
         if len(self.known) > REMEMBERED:
             self.known = {}
-        whole = [bool(text) and any(s in text for s in self.special) for text in texts]
-        chunks = [[] if alone else self.CHUNK.findall(text or "") for text, alone in zip(texts, whole, strict=True)]
-        found = [list(map(self.known.get, own)) for own in chunks]
-        new = {c for own, ids in zip(chunks, found, strict=True) if None in ids
-               for c, known in zip(own, ids, strict=True) if known is None}
+        new = [piece for piece in chunks.pieces if piece not in self.known]
         if new:
-            self._learn(list(new))
-            found = [list(map(self.known.get, own)) if None in ids else ids for own, ids in zip(chunks, found, strict=True)]
-        return [self._encode(text).tobytes() if alone else b"".join(ids)
-                for text, ids, alone in zip(texts, found, whole, strict=True)]
+            self._learn(new)
+        encoded = chunks.join([self.known[piece] for piece in chunks.pieces])
+        for i, text in whole.items():
+            encoded[i] = self._encode(text).tobytes()
+        return encoded
 
 
 _TOKENIZERS: dict[int, ChunkedTokenizer] = {}
@@ -166,7 +164,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for own in slices(batch, "text"):
-                encoded = [ids + end for ids in _TOKENIZERS[key].encode(own.column("text").to_pylist())]
+                encoded = [ids + end for ids in _TOKENIZERS[key].encode(own.column("text"))]
                 ends = np.cumsum([len(ids) // 4 for ids in encoded])
                 ids = own.column("id")
                 yield pa.RecordBatch.from_arrays(

@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 # Reference prefix removed from every FHIR reference before it is used as a key.
 UUID_PREFIX = "urn:uuid:"
+# Follows a document in the array that it is parsed in.
+END = "end of document"
 
 
 def wrapped_document(raw: Column | str) -> Column:
     """The text parsed as the only element of a JSON array (a variant), NULL if it does not parse.
 
-    Wrapping in ``[...]`` makes trailing content either break the parse or
-    show up as a second element; duplicate keys break the variant parse.
+    A last element that must follow the document directly shows whether other
+    content trails it; duplicate keys break the variant parse.
     """
     raw = F.col(raw) if isinstance(raw, str) else raw
-    return F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), raw, F.lit(f', "{END}"]')))
 
 
 def materialise(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -42,7 +44,8 @@ def with_wrapped(df: DataFrame, text: str, name: str = "_w") -> DataFrame:
 def single_object(raw: Column | str, wrapped: Column) -> Column:
     """True when ``wrapped`` (see ``wrapped_document``) holds exactly one JSON object."""
     raw = F.col(raw) if isinstance(raw, str) else raw
-    return raw.rlike(r"^\s*\{") & wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    last = F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == END, F.lit(False))
+    return raw.rlike(r"^\s*\{") & last & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
 
 
 def json_object_ok(raw: Column | str) -> Column:
@@ -84,12 +87,12 @@ def first_concept_coding(concepts: Column) -> Column:
 
 def lenient_double(text: Column) -> Column:
     """A JSON number or numeric string as double, otherwise NULL."""
-    return text.try_cast("double")
+    return F.when(text.rlike(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"), text.try_cast("double"))
 
 
 def parse_instant(text: Column) -> Column:
-    """ISO 8601 text as a UTC instant; offsets applied, date-only is midnight."""
-    return F.try_to_timestamp(text)
+    """ISO 8601 text as a UTC instant; offsets applied, date-only is midnight; NULL without a date."""
+    return F.when(text.rlike(r"^\s*\d{4}(-|\s*$)"), F.try_to_timestamp(text))
 
 
 def parse_written_date(text: Column) -> Column:

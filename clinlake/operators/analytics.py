@@ -129,9 +129,12 @@ def overlapping_stays(encounters: DataFrame) -> DataFrame:
 
 
 def readmission_episodes(gaps: DataFrame) -> DataFrame:
-    """Chain stays into episodes: a stay continues the episode when the previous stay was readmitted."""
+    """Chain stays into episodes: a stay continues the episode when the previous stay was readmitted.
+
+    Of repeated stays only the last one has a later admission next, so that keeps them in the order of the gaps.
+    """
     order = [F.col("start_datetime").asc_nulls_first(), F.col("encounter_id").asc_nulls_first(),
-             F.col("batch_id").asc_nulls_first()]
+             F.col("batch_id").asc_nulls_first(), F.col("next_admit").asc_nulls_last()]
     prev = shift_within(gaps, ["patient_id"], order, ["readmit_30d"], -1, "_p_")
     opens = prev.withColumn("_opens", F.when(F.coalesce(F.col("_p_readmit_30d"), F.lit(False)), 0).otherwise(1))
     numbered = running_sum_within(opens, ["patient_id"], order, "_opens", "episode_no")

@@ -56,7 +56,7 @@ def audit_events(requests: DataFrame) -> DataFrame:
 
 def recent_sensitive_access(audit: DataFrame, as_of: dt.date, days: int = 30, n: int = 50) -> DataFrame:
     """Raw and typed-layer events since midnight ``days`` before ``as_of``, newest first."""
-    cutoff = dt.datetime.combine(as_of - dt.timedelta(days=days), dt.time())
+    cutoff = dt.datetime.combine(as_of - dt.timedelta(days=days), dt.time(), dt.timezone.utc)
     order = [F.desc("event_timestamp"), F.desc("request_id")]
     top = (
         audit.where(F.col("schema").isin(*SENSITIVE_LAYERS) & (F.col("event_timestamp") >= F.lit(cutoff)))

@@ -10,7 +10,6 @@ combining aggregations.
 
 from __future__ import annotations
 
-import logging
 import unicodedata
 
 import pandas as pd
@@ -21,10 +20,6 @@ from pyspark.sql.types import StringType
 
 from clinlake.session import checkpoint_dir
 
-log = logging.getLogger(__name__)
-
-MAX_ROUNDS = 100
-
 
 @pandas_udf(StringType())
 def normalise_name(names: pd.Series) -> pd.Series:
@@ -36,16 +31,16 @@ def identity_keys(patients: DataFrame) -> DataFrame:
     """(patient_id, key) edges: one per identifier a record holds."""
     family, given = normalise_name(F.col("family_name")), normalise_name(F.col("given_name"))
     full_birth = F.col("birth_date").rlike(r"^\d{4}-\d{2}-\d{2}$")
-    mrn_key = F.when(F.coalesce(F.col("mrn"), F.lit("")) != "", F.concat(F.lit("mrn:"), F.col("mrn")))
+    mrn_key = F.when(F.coalesce(F.col("mrn"), F.lit("")) != "", F.array(F.col("mrn")))
     name_key = F.when(
         full_birth & (F.coalesce(family, F.lit("")) != "") & (F.coalesce(given, F.lit("")) != ""),
-        F.concat_ws("|", F.lit("nb"), F.col("birth_date"), family, given),
+        F.array(F.col("birth_date"), family, given),
     )
     keys = patients.select("patient_id", F.array(mrn_key, name_key).alias("keys"))
     return keys.select("patient_id", F.explode("keys").alias("key")).where(F.col("key").isNotNull()).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label) with label the smallest node id reachable through shared keys.
 
     Each round checkpoints the labels to the shared checkpoint folder, so the
@@ -54,7 +49,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     checkpoint_dir(nodes.sparkSession)
     edges = edges.checkpoint()
     labels = nodes.select("patient_id", F.col("patient_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_label = edges.join(labels, "patient_id").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = edges.join(key_label, "key").groupBy("patient_id").agg(F.min("key_label").alias("offer"))
         updated = labels.join(offered, "patient_id", "left").select(
@@ -65,8 +60,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         labels = updated.drop("_moved")
         if moved == 0:
             return labels
-    log.warning("identity clusters did not converge in %d rounds", max_rounds)
-    return labels
 
 
 def identity_clusters(patients: DataFrame) -> DataFrame:

@@ -67,7 +67,8 @@ def fit(features: DataFrame, path: str, params: BoostParams = BoostParams(), run
     """Fit on the train side of the stratified split, evaluate on test, store everything under ``path``."""
     spark = features.sparkSession
     features = features.checkpoint()
-    split = prep.stratified_split(features, seed=params.seed).checkpoint()
+    prep.stratified_split(features, seed=params.seed).write.mode("overwrite").parquet(f"{path}/split")
+    split = load_split(spark, path)
     genders = prep.gender_index(features)
     genders.write.mode("overwrite").parquet(f"{path}/genders")
     genders = spark.read.parquet(f"{path}/genders")
@@ -119,6 +120,11 @@ def load(spark: SparkSession, path: str) -> FittedModel:
                        medians, run)
 
 
+def load_split(spark: SparkSession, path: str) -> DataFrame:
+    """The side of each patient when the model was trained; patients that came later have none."""
+    return spark.read.parquet(f"{path}/split")
+
+
 def score(fitted: FittedModel, features: DataFrame, split: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Test-side patients: probability of readmission, prediction at ``threshold`` and the actual label."""
     test = split.where(F.col("split") == "test").select("patient_id", "label")

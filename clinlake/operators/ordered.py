@@ -9,8 +9,7 @@ one key together through a small per-(key, slice) table.
 Range partitioning cannot split rows that are exact copies of each other, so
 ``sequence_within`` and ``shift_within`` first collapse copies into one row
 with a count (combined map-side), order the distinct rows, and expand the
-copies again at the end; a row with very many copies is expanded in chunks
-spread over tasks.
+copies again at the end.
 """
 
 from __future__ import annotations
@@ -20,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinlake.session import checkpointed
+
 SLICE = "_slice"
 COPIES = "_copies"
 CHUNK = 100_000
@@ -29,11 +30,12 @@ def _ranged(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Range-partition by (keys, order) and tag each row with its slice number.
 
     Slice numbers grow with the sort order, so the slices of one key are
-    consecutive and ordered.
+    consecutive and ordered.  The result is stored: range boundaries come from
+    a sample, so two evaluations could cut the same rows differently.
     """
-    return df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys], *order).withColumn(
+    return checkpointed(df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys], *order).withColumn(
         SLICE, F.spark_partition_id()
-    )
+    ))
 
 
 def _renamed(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -129,16 +131,11 @@ def collapse_copies(df: DataFrame) -> DataFrame:
 def expand_copies(df: DataFrame, index: str, chunk: int = CHUNK) -> DataFrame:
     """One row per copy again, numbered 1..``_copies`` in ``index``.
 
-    Rows with more than ``chunk`` copies are first cut into chunk rows that
-    are spread round-robin, so no single task writes out a huge group.
+    Numbers are made ``chunk`` at a time, so no row holds a long list of them.
     """
-    small = df.where(F.col(COPIES) <= chunk).withColumn(index, F.explode(F.sequence(F.lit(1), F.col(COPIES))))
-    big = df.where(F.col(COPIES) > chunk)
-    chunks = big.withColumn("_c", F.explode(F.sequence(F.lit(0), F.floor((F.col(COPIES) - 1) / chunk)))).repartition(
-        big.sparkSession.sparkContext.defaultParallelism)
-    spread = chunks.withColumn(index, F.explode(F.sequence(
-        F.col("_c") * chunk + 1, F.least((F.col("_c") + 1) * chunk, F.col(COPIES))))).drop("_c")
-    return small.unionByName(spread)
+    begins = F.explode(F.sequence(F.lit(1), F.col(COPIES), F.lit(chunk)))
+    return df.withColumn("_from", begins).withColumn(index, F.explode(F.sequence(
+        F.col("_from"), F.least(F.col("_from") + chunk - 1, F.col(COPIES))))).drop("_from")
 
 
 def sequence_within(df: DataFrame, keys: list[str], order: list[Column], out: str = "seq",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.operators import gold, silver
-from clinlake.session import ensure_utc
+from clinlake.session import checkpointed, ensure_utc
 from clinlake.sources.tables import overwrite_table, read_raw, read_table
 
 log = logging.getLogger(__name__)
@@ -110,7 +110,7 @@ class Silver:
             fn = silver.FLATTENERS[name]
             df = fn(self.raw, self.as_of) if name == "medication" else fn(self.raw)
             if name in self.shared:
-                df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+                df = checkpointed(df)
             self._tables[name] = df
         return self._tables[name]
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ log = logging.getLogger(__name__)
 
 PARAMS = model.BoostParams()
 # Bumped whenever the stored model layout or feature preparation changes, so older folders are not reused.
-MODEL_FORMAT = 1
+MODEL_FORMAT = 2
 
 
 def features(spark: SparkSession, source: str) -> DataFrame:
@@ -37,14 +38,10 @@ def model_path(spark: SparkSession, source: str, params: model.BoostParams = PAR
     return f"{root}/readmission_{digest}"
 
 
-def fitted_model(spark: SparkSession, source: str, params: model.BoostParams = PARAMS,
-                 model_root: str | None = None) -> model.FittedModel:
-    """The stored model for this source and parameters, training it if none is stored."""
+def train_model(spark: SparkSession, source: str, params: model.BoostParams = PARAMS,
+                model_root: str | None = None) -> model.FittedModel:
+    """Train on the current tables, replace the stored model and record the run."""
     path = model_path(spark, source, params, model_root)
-    try:
-        return model.load(spark, path)
-    except Exception as err:  # no complete stored model yet
-        log.info("training a new model at %s (%s)", path, type(err).__name__)
     fitted = model.fit(features(spark, source), path, params)
     runs = f"{path.rsplit('/', 1)[0]}/runs"
     append_table(spark.createDataFrame([fitted.run]).withColumn("recorded_at", F.current_timestamp()), runs,
@@ -52,6 +49,19 @@ def fitted_model(spark: SparkSession, source: str, params: model.BoostParams = P
     return fitted
 
 
+def fitted_model(spark: SparkSession, source: str, params: model.BoostParams = PARAMS,
+                 model_root: str | None = None) -> model.FittedModel:
+    """The stored model for this source and parameters; trains one only if none is stored."""
+    path = model_path(spark, source, params, model_root)
+    try:
+        return model.load(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    log.info("no model is stored at %s: training one", path)
+    return train_model(spark, source, params, model_root)
+
+
 def encode_features(spark: SparkSession, source: str) -> DataFrame:
     return prep.encode_features(features(spark, source))
 
@@ -71,7 +81,7 @@ def class_weights(spark: SparkSession, source: str) -> DataFrame:
 
 
 def train_readmission_model(spark: SparkSession, source: str) -> DataFrame:
-    run = fitted_model(spark, source).run
+    run = train_model(spark, source).run
     return spark.createDataFrame(
         [(run["run_name"], run["train_rows"], run["test_rows"], run["test_auc"])],
         "run_name string, train_rows bigint, test_rows bigint, test_auc double",
@@ -81,7 +91,7 @@ def train_readmission_model(spark: SparkSession, source: str) -> DataFrame:
 def score_readmission(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     fitted = fitted_model(spark, source)
     feats = features(spark, source)
-    scores = model.score(fitted, feats, prep.stratified_split(feats))
+    scores = model.score(fitted, feats, model.load_split(spark, fitted.path))
     if warehouse:
         overwrite_table(scores, warehouse, "gold", "readmission_scores")
     return scores
@@ -121,7 +131,7 @@ def feature_effects(spark: SparkSession, source: str) -> DataFrame:
 def explain_top_patient(spark: SparkSession, source: str) -> DataFrame:
     fitted = fitted_model(spark, source)
     feats = features(spark, source)
-    top = metrics.top_scores(model.score(fitted, feats, prep.stratified_split(feats)), 1)
+    top = metrics.top_scores(model.score(fitted, feats, model.load_split(spark, fitted.path)), 1)
     return explain.waterfall(model.shap_values(fitted, feats), fitted.prepare(feats), top)
 
 
@@ -142,6 +152,6 @@ def explain_risk_factors(spark: SparkSession, source: str, warehouse: str | None
         overwrite_table(explain.top_risk_factors(shap), warehouse, "gold", "patient_risk_factors")
         overwrite_table(explain.feature_importance(shap), warehouse, "gold", "feature_importance")
         overwrite_table(explain.feature_effects(shap, inputs), warehouse, "gold", "feature_effects")
-        top = metrics.top_scores(model.score(fitted, feats, prep.stratified_split(feats)), 1)
+        top = metrics.top_scores(model.score(fitted, feats, model.load_split(spark, fitted.path)), 1)
         overwrite_table(explain.waterfall(shap, inputs, top), warehouse, "gold", "top_patient_waterfall")
     return factors

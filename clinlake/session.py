@@ -8,7 +8,7 @@ split at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -39,14 +39,22 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, model files and stream state.
 
-    The cluster names it in ``spark.checkpoint.dir``.  When it is unset the
-    folder becomes ``_checkpoints`` under the session's warehouse folder, which
-    is shared storage on a cluster, never a machine-local temporary folder.
+    The cluster names it in ``spark.checkpoint.dir``.  Only a session on one
+    machine may leave it unset: its folder is then ``_checkpoints`` under the
+    session's warehouse folder.
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not path:
         path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` stored in the shared checkpoint folder: computed once, and safe from lost executors."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

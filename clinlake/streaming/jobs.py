@@ -16,6 +16,7 @@ import json
 import uuid
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,15 +39,26 @@ def stream_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/streams/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def table_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
+def table_stream(spark: SparkSession, base: str, name: str, schema: T.StructType,
                  files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` as a stream (optionally only names matching ``file_glob``)."""
+    """The Parquet files of landing table ``name`` as a stream.
+
+    The name is given as a pattern, which may match a single file as well as a folder of part files.
+    """
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{base.rstrip('/')}/{{{name}.parquet}}")
+
+
+def stored_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """What a stream has written under ``path``; None if it wrote no batch, any other error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def versioned_writer(path: str, partition_by: list[str] | None = None):
@@ -71,17 +83,14 @@ def run_until_caught_up(stream: DataFrame, sink, checkpoint: str, mode: str = "a
 
 
 def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.parquet(path).drop(BATCH_COLUMN)
-    except Exception:  # the stream wrote no batch
-        return spark.createDataFrame([], schema)
+    stored = stored_batches(spark, path)
+    return spark.createDataFrame([], schema) if stored is None else stored.drop(BATCH_COLUMN)
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """Rows of an update-mode table as of its latest batch per key."""
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:  # the stream wrote no batch
+    stored = stored_batches(spark, path)
+    if stored is None:
         return spark.createDataFrame([], schema)
     values = [c for c in stored.columns if c not in keys and c != BATCH_COLUMN]
     return stored.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")).select(
@@ -110,7 +119,7 @@ def stream_bronze_ingest(spark: SparkSession, source: str, folder: str | None =
     """
     ensure_utc(spark)
     folder = folder or stream_folder(spark, "bronze_ingest")
-    files = table_stream(spark, source, BUNDLE_FILE_SCHEMA, "bundle_files.parquet")
+    files = table_stream(spark, source, "bundle_files", BUNDLE_FILE_SCHEMA)
     run_until_caught_up(files, ingest_stream(f"{folder}/raw"), f"{folder}/checkpoint")
     return read_appended(spark, f"{folder}/raw", RAW_SCHEMA).select(
         "raw_json", "resource_id", "source_file", "resource_type")
@@ -118,7 +127,7 @@ def stream_bronze_ingest(spark: SparkSession, source: str, folder: str | None =
 
 def raw_stream(spark: SparkSession, source: str) -> DataFrame:
     ensure_utc(spark)
-    return table_stream(spark, source, RAW_SCHEMA, "raw_resources.parquet")
+    return table_stream(spark, source, "raw_resources", RAW_SCHEMA)
 
 
 # ------------------------------------------------------------------ silver
@@ -167,7 +176,7 @@ def stream_access_counts(spark: SparkSession, source: str, folder: str | None =
     ensure_utc(spark)
     folder = folder or stream_folder(spark, "access_counts")
     schema = spark.read.parquet(f"{source.rstrip('/')}/access_requests.parquet").schema
-    requests = table_stream(spark, source, schema, "access_requests.parquet")
+    requests = table_stream(spark, source, "access_requests", schema)
     counted = (
         requests.withWatermark("requested_at", LATENESS)
         .dropDuplicatesWithinWatermark(["request_id"])

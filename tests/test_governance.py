@@ -51,4 +51,4 @@ def test_registered_patient_table_has_comments(spark, sf01):
     listing = refresh.register_lakehouse_tables(spark, sf01).collect()
     assert {(r["layer"], r["table_name"]) for r in listing} >= {("silver", "patient"), ("gold", "patient_summary")}
     comments = {r["col_name"]: r["comment"] for r in spark.sql("DESCRIBE TABLE `silver`.`patient`").collect()}
-    assert comments["mrn"] == "PII — Medical Record Number"
+    assert comments["mrn"] == "Personal: number under which the hospital files the patient"

@@ -72,3 +72,19 @@ def test_expand_copies_in_chunks(spark):
     df = spark.createDataFrame([("x", 25), ("y", 3)], "k string, _copies long")
     got = sorted((r["k"], r["i"]) for r in expand_copies(df, "i", chunk=10).collect())
     assert got == sorted([("x", i) for i in range(1, 26)] + [("y", i) for i in range(1, 4)])
+
+
+def test_no_row_is_lost_over_many_partitions(spark):
+    """Range boundaries are sampled, so slices must be cut once."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        df = spark.range(200_000).select((F.col("id") % 501).alias("k"), F.hash("id").alias("t"), "id")
+        order = [F.col("t").asc(), F.col("id").asc()]
+        seq = sequence_within(df, ["k"], order)
+        by_key = seq.groupBy("k").agg(F.count("*").alias("n"), F.countDistinct("seq").alias("d"), F.max("seq").alias("m"))
+        assert by_key.where("n = d and n = m").agg(F.sum("n")).first()[0] == 200_000
+        prev = shift_within(df, ["k"], order, ["id"])
+        assert (prev.count(), prev.where("_prev_id is null").count()) == (200_000, 501)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -44,3 +44,11 @@ def test_aggregating_streams_equal_batch(spark, odd):
         F.col("schema").alias("schema_name")).agg(F.count(F.lit(1)).alias("access_count"))
     cols = ["hour", "user_name", "schema_name", "access_count"]
     assert _bag(streams.stream_access_counts(spark, odd), cols) == _bag(hourly, cols)
+
+
+def test_streams_read_tables_of_several_part_files(spark, sf01, tmp_path):
+    spark.read.parquet(f"{sf01}/raw_resources.parquet").repartition(5).write.parquet(str(tmp_path / "raw_resources.parquet"))
+    got = streams.stream_encounter_volume(spark, str(tmp_path))
+    want = streams.stream_encounter_volume(spark, sf01)
+    assert got.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinlake.llm.components import checkpointed, connected_components
+from clinlake.llm.components import connected_components
 from clinlake.llm.text import per_slice
+from clinlake.session import checkpointed
 
 SHINGLE = 3
 SEED = 42

@@ -83,35 +83,38 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     """Fit on up to ``max_rows`` labelled rows, picked by the hash of their id; more rows are left unused.
 
     ``labels`` has one row per id; rows with a null id or label are left out, null texts count as empty.
-    ``shards`` tasks fit a model each, whose weights are averaged.  Without labels every score is 0.5.
+    Each of ``shards`` groups of them fits a model, and the weights are averaged.  Without labels every score is 0.5.
     """
     picked = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label")).where(
         "id is not null and label is not null").orderBy(F.xxhash64("id"), "id", "label").limit(max_rows)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(picked), "id")
-    dealt = rows.repartition(shards, F.xxhash64("id")).sortWithinPartitions("id", "text").select("text", "label")
+    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))).repartition(shards, "shard")
+    ordered = dealt.sortWithinPartitions("shard", "id", "text").select("shard", "text", "label")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = []
+        kept: dict[int, list[tuple[np.ndarray, np.ndarray, float]]] = {}
         for batch in batches:
             for part in slices(batch, "text"):
                 found = list(_features(part.column("text")))
-                for i, label in enumerate(part.column("label").to_pylist()):
+                labelled = zip(part.column("shard").to_pylist(), part.column("label").to_pylist(), strict=True)
+                for i, (shard, label) in enumerate(labelled):
                     at, values = [np.array([1 << BITS])], [np.ones(1)]
                     for buckets, starts, ends in found:
                         own, counts = np.unique(buckets[starts[i]:ends[i]], return_counts=True)
                         at.append(own)
                         values.append(SCALE * counts / max(ends[i] - starts[i], 1))
                     joint, where = np.unique(np.concatenate(at), return_inverse=True)
-                    kept.append((joint.astype(np.int32), np.bincount(where, np.concatenate(values)).astype(np.float32), label))
-        if not kept:
-            return
-        leader = FollowTheLeader()
-        for _ in range(epochs):
-            for at, values, label in kept:
-                leader.learn(at, values, label)
-        yield pa.RecordBatch.from_arrays([pa.array([leader.weights().astype("<f4").tobytes()], pa.binary())], ["weights"])
-
-    fitted = [np.frombuffer(r[0], "<f4") for r in dealt.mapInArrow(fit, "weights binary").collect()]
+                    example = joint.astype(np.int32), np.bincount(where, np.concatenate(values)).astype(np.float32), label
+                    kept.setdefault(shard, []).append(example)
+        for examples in kept.values():
+            leader = FollowTheLeader()
+            for _ in range(epochs):
+                for example in examples:
+                    leader.learn(*example)
+            weights = leader.weights().astype("<f4").tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([weights], pa.binary())], ["weights"])
+
+    fitted = [np.frombuffer(r[0], "<f4") for r in ordered.mapInArrow(fit, "weights binary").collect()]
     return QualityModel(np.mean(fitted, axis=0) if fitted else np.zeros((1 << BITS) + 1))
 
 

@@ -77,7 +77,7 @@ class ForcedBoundaryBpe:
 
     def encode_word(self, word: str) -> array:
         """Ids of one word: cut where no token can join two bytes, encode the fragments, concatenate."""
-        symbols = word if word.isascii() else "".join([self.symbols[b] for b in word.encode()])
+        symbols = word if word.isascii() and word.isprintable() else "".join([self.symbols[b] for b in word.encode()])
         last, out, start = len(symbols), array("I"), 0
         for end in [i for i in range(1, last) if symbols[i - 1:i + 1] not in self.joined] + [last]:
             out.extend(self.encode_fragment(symbols[start:end], end == last))

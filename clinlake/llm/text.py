@@ -25,6 +25,11 @@ WORDS[[9, 10, 11, 12, 13, 32]] = 0
 ALPHANUMERIC = np.zeros(256, np.uint8)
 ALPHANUMERIC[[*b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", *range(128, 256)]] = 1
 
+ASCII_ALPHANUMERIC = (ALPHANUMERIC > 0) & (np.arange(256) < 128)
+
+# Visible ASCII characters other than letters and digits.
+SIGNS = (WORDS > 0) & (ALPHANUMERIC == 0) & (np.arange(256) > 32)
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -118,15 +123,26 @@ class WordBatch:
 class DistinctChunks:
     """Texts as sequences of chunks: a word with the white space before it, and what follows the last word.
 
+    With ``split_signs`` a chunk also ends wherever a sign follows an ASCII letter or digit, so that a word is the
+    same chunk whatever punctuation comes after it.
+
     ``pieces`` holds each distinct chunk once, so that work on chunks that does not depend on their
     neighbours is done once for each and spread over all texts by ``join``.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, split_signs: bool = False):
         batch = WordBatch(texts)
-        ends = np.insert(batch.end, batch.first[1:], batch.offsets[1:])
+        ends, first = batch.end, batch.first
+        if split_signs:
+            cut = np.zeros(len(batch.bytes) + 1, bool)
+            cut[1:-1] = SIGNS[batch.bytes[1:]] & ASCII_ALPHANUMERIC[batch.bytes[:-1]]
+            cut[batch.offsets] = False
+            cut[ends] = True
+            ends = np.flatnonzero(cut)
+            first = np.searchsorted(ends, batch.offsets, "right")
+        ends = np.insert(ends, first[1:], batch.offsets[1:])
         starts = np.concatenate([[0], ends[:-1]])
-        self.bounds = batch.first + np.arange(batch.n + 1)
+        self.bounds = first + np.arange(batch.n + 1)
         hashes = span_hashes(_BYTE[batch.bytes], starts, ends, BYTE_POWERS)
         _, index, self.which = np.unique(hashes, return_index=True, return_inverse=True)
         data = batch.bytes.tobytes()

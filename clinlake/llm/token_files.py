@@ -95,8 +95,8 @@ class Codes:
 class ChunkedTokenizer:
     """A byte-level tokenizer that encodes each distinct chunk of text once.
 
-    Its split pattern never joins characters across the end of a word, so words can be encoded apart, each
-    with the white space before it, and remembered.
+    Its split pattern never joins characters across the end of a word, nor a letter or digit with a sign after
+    it, so what lies between can be encoded apart, each word with the white space before it, and remembered.
     """
 
     # Words end at ASCII white space here; texts with any other are encoded whole.
@@ -124,7 +124,9 @@ class ChunkedTokenizer:
         ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(c) for c in lines])) + 1
         data, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
         self.known.update((c, data[a:b]) for c, a, b in zip(lines, cuts, cuts[1:], strict=False))
-        self.known.update((c, self._encode(c.decode()).tobytes()) for c in set(chunks).difference(lines))
+        others = list(set(chunks).difference(lines))
+        found = self.tokenizer.encode_batch_fast([c.decode() for c in others], add_special_tokens=False)
+        self.known.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(others, found, strict=True))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
@@ -132,7 +134,7 @@ class ChunkedTokenizer:
                  if text and (self.OTHER_SPACE.search(text) or any(s in text for s in self.special))}
         if whole:
             texts = pc.if_else(pa.array([i in whole for i in range(len(texts))]), "", texts)
-        chunks = DistinctChunks(texts)
+        chunks = DistinctChunks(texts, split_signs=True)
         if len(self.known) > REMEMBERED:
             self.known = {}
         new = [piece for piece in chunks.pieces if piece not in self.known]

@@ -22,7 +22,7 @@ from clinlake.plans.layers import AS_OF
 from clinlake.session import checkpoint_dir, ensure_utc
 from clinlake.sources import bundles
 from clinlake.sources.tables import RAW_SCHEMA, ensure_table, overwrite_table, read_bundle_files, read_raw, read_table, \
-    table_path
+    source_path, table_path
 
 log = logging.getLogger(__name__)
 
@@ -112,7 +112,8 @@ def register_lakehouse_tables(spark: SparkSession, source: str, warehouse: str |
     warehouse = warehouse or fresh_warehouse(spark, "lakehouse")
     refresh(spark, source, warehouse)
     locations = {
-        "bronze": {"raw_appended": table_path(warehouse, "bronze", "raw_appended")},
+        "bronze": {"raw_resources": source_path(source, "raw_resources"),
+                   "raw_appended": table_path(warehouse, "bronze", "raw_appended")},
         "silver": {name: table_path(warehouse, "silver", name) for name in SILVER_TABLES},
         "gold": {name: table_path(warehouse, "gold", name) for name in GOLD_TABLES},
     }

@@ -49,6 +49,9 @@ def test_registered_patient_table_has_comments(spark, sf01):
     from clinlake.plans import refresh
 
     listing = refresh.register_lakehouse_tables(spark, sf01).collect()
-    assert {(r["layer"], r["table_name"]) for r in listing} >= {("silver", "patient"), ("gold", "patient_summary")}
+    rows = {(r["layer"], r["table_name"]): r["row_count"] for r in listing}
+    assert rows.keys() >= {("silver", "patient"), ("gold", "patient_summary")}
+    landed = spark.read.parquet(f"{sf01}/raw_resources.parquet").count()
+    assert rows["bronze", "raw_resources"] == landed == spark.table("bronze.raw_resources").count()
     comments = {r["col_name"]: r["comment"] for r in spark.sql("DESCRIBE TABLE `silver`.`patient`").collect()}
     assert comments["mrn"] == "Personal: number under which the hospital files the patient"

@@ -201,7 +201,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             for i in range(batch.num_rows):
                 codes, ends = Codes(batch.column("codes")[i].as_py()), np.asarray(batch.column("ends")[i].values)
                 begins = np.concatenate([[0], ends[:-1]])
-                sums = [zlib.crc32(codes.range(a, b).astype("<u4").tobytes()) for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
+                ids = memoryview(codes.range(0, len(codes)).astype("<u4").tobytes())
+                sums = [zlib.crc32(ids[4 * a:4 * b]) for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
                 first = batch.column("start")[i].as_py() + batch.column("before")[i].as_py()
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("ids")[i].values, pa.array(first + begins), pa.array(ends - begins), pa.array(sums, pa.int64())],

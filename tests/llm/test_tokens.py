@@ -4,12 +4,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from samples import SCHEMA, documents
 
 from clinlake.llm.bpe import decode_tokens, encode_texts
 from clinlake.llm.queries import vocabulary
-from clinlake.llm.token_files import Codes, pack, read_token_files, write_token_files
+from clinlake.llm.token_files import ChunkedTokenizer, Codes, pack, read_token_files, write_token_files
 
 tokenizers = pytest.importorskip("tokenizers")
 
@@ -40,6 +41,15 @@ def test_token_files_return_what_the_library_encodes(spark, tmp_path):
     assert [r["id"] for r in sorted(got, key=lambda r: r["start"])] == sorted((i for i, _ in ids), key=lambda i: -1 if i is None else i)
 
 
+def test_words_encoded_apart_from_the_signs_after_them_give_the_library_s_ids():
+    rnd = np.random.default_rng(5)
+    parts = ["it", "'s", "'", "'re", "é", "—", "…", ".", ",", "..", "(", "a1", "12", " ", "  ", "\n", "\t", "\x1f", "\x00", "_", "日", "<|", "|>"]
+    texts = ["".join(rnd.choice(parts, rnd.integers(0, 25))) for _ in range(3000)]
+    library = _library("byte_bpe_50k.json")
+    want = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert ChunkedTokenizer(vocabulary("byte_bpe_50k.json")).encode(pa.array(texts)) == want
+
+
 @pytest.mark.parametrize("size", [0, 1, 511, 512, 513, 4096, 5000])
 def test_any_token_is_read_alone(size):
     ids = np.random.default_rng(size).choice([3, 255, 256, 50_000, 70_000, 2**32 - 1], size).astype(np.uint32)

@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from clinlake.llm.text import DistinctChunks, per_slice
+from clinlake.llm.text import ChunkMemory, flat_bytes, per_slice
 
 # Characters with the Unicode property White_Space.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
@@ -57,7 +57,11 @@ class ForcedBoundaryBpe:
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.symbols = byte_symbols()
         self.known: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
+        self.memory = ChunkMemory(self._learn)
+        # Every token's text and a space, one after another.
+        texts = [f"{token} ".encode() for token in self.tokens]
+        self.text_size = np.array([len(t) for t in texts])
+        self.text_begin, self.texts = np.cumsum(self.text_size) - self.text_size, np.frombuffer(b"".join(texts), np.uint8)
 
     def encode_fragment(self, fragment: str, ends_word: bool) -> list[int]:
         """Ids of a run of byte symbols: the merge of lowest rank is applied until none is left."""
@@ -96,15 +100,14 @@ class ForcedBoundaryBpe:
         if not text.isascii():
             # Characters are lower-cased one by one, so a sigma that ends a word is no exception.
             text = unicodedata.normalize("NFC", text).replace("\N{GREEK CAPITAL LETTER SIGMA}", "\N{GREEK SMALL LETTER SIGMA}")
-        if len(self.chunks) + len(self.known) > REMEMBERED:
-            self.chunks, self.known = {}, {}
-        find, out = self.chunks.get, []
-        for chunk in CHUNK.findall(text.lower()):
-            ids = find(chunk)
-            if ids is None:
-                ids = self.chunks[chunk] = b"".join(map(self.encode_known, self.words.findall(chunk)))
-            out.append(ids)
-        return b"".join(out)
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        return b"".join([self.encode_known(word) for chunk in CHUNK.findall(text.lower()) for word in self.words.findall(chunk)])
+
+    def _learn(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = [self.encode(chunk.decode()) for chunk in chunks]
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        return np.frombuffer(b"".join(found), "<u4"), np.cumsum(size) - size, size
 
     def encode_known(self, word: str) -> bytes:
         """As ``encode_word``, but every word is encoded once."""
@@ -113,9 +116,22 @@ class ForcedBoundaryBpe:
             ids = self.known[word] = self.encode_word(word).tobytes()
         return ids
 
-    def decode(self, ids: bytes) -> str:
-        """The tokens of ``ids``, word ends and special tokens included, joined by spaces."""
-        return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each text its tokens, word ends and special tokens included, joined by spaces.
+
+        Text ``i`` has the ids from ``bounds[i]`` to ``bounds[i + 1]``; the UTF-8 texts and their bounds are returned alike.
+        """
+        size = self.text_size[ids]
+        size[bounds[1:][np.diff(bounds) > 0] - 1] -= 1  # no space after a text's last token
+        upto = np.concatenate([[0], np.cumsum(size)])
+        return self.texts[np.repeat(self.text_begin[ids] - upto[:-1], size) + np.arange(upto[-1])], upto[bounds]
+
+
+def _column(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """An Arrow column whose values are the bytes of ``data`` between ``bounds``."""
+    wide = pa.large_string() if kind == pa.string() else pa.large_binary()
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(wide, len(bounds) - 1, buffers).cast(kind)
 
 
 class _Shared:
@@ -142,9 +158,8 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", te
     shared = _Shared(docs, vocabulary)
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        bpe, chunks = shared.get(), DistinctChunks(batch.column("text"))
-        found = chunks.join([bpe.encode(piece.decode()) for piece in chunks.pieces])
-        return pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], ["id", "token_ids"])
+        ids, bounds = shared.get().memory.encode(batch.column("text"))
+        return pa.RecordBatch.from_arrays([batch.column("id"), _column(ids.astype("<u4"), 4 * bounds, pa.binary())], ["id", "token_ids"])
 
     schema = T.StructType([ids.schema["id"], T.StructField("token_ids", T.BinaryType())])
     return ids.mapInArrow(per_slice(encode, "text"), schema).withColumnRenamed("id", id_column)
@@ -156,9 +171,9 @@ def decode_tokens(encoded: DataFrame, vocabulary: str, tokens_column: str = "tok
     shared = _Shared(encoded, vocabulary)
 
     def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        bpe = shared.get()
-        found = [bpe.decode(ids or b"") for ids in batch.column(tokens_column).to_pylist()]
-        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], [*batch.schema.names, output])
+        ids, bounds = flat_bytes(batch.column(tokens_column))
+        text, bounds = shared.get().decode(np.frombuffer(ids.tobytes(), "<u4"), bounds // 4)
+        return pa.RecordBatch.from_arrays([*batch.columns, _column(text, bounds, pa.string())], [*batch.schema.names, output])
 
     schema = T.StructType([*encoded.schema.fields, T.StructField(output, T.StringType())])
     return encoded.mapInArrow(per_slice(decode, tokens_column), schema)

@@ -86,6 +86,16 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers
     return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts or binary values, and where each value begins and the last one ends."""
+    values = values.cast(pa.large_binary())
+    if not len(values):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    offsets = np.frombuffer(values.buffers()[1], np.int64)[values.offset:values.offset + len(values) + 1]
+    data, base, size = values.buffers()[2], int(offsets[0]), int(offsets[-1] - offsets[0])
+    return np.frombuffer(data, np.uint8, size, base) if size else np.zeros(0, np.uint8), offsets - base
+
+
 class WordBatch:
     """Words of consecutive texts: their byte spans, hashes and owners.
 
@@ -94,14 +104,9 @@ class WordBatch:
     """
 
     def __init__(self, texts: pa.Array, classes: np.ndarray = WORDS):
-        texts = texts.cast(pa.large_binary())
-        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
         self.n = len(texts)
-        data = texts.buffers()[2]
-        base = int(offsets[0]) if len(offsets) else 0
-        size = int(offsets[-1]) - base if len(offsets) else 0
-        self.bytes = np.frombuffer(data, np.uint8, size, base) if data is not None and size else np.zeros(0, np.uint8)
-        self.offsets = offsets - base if len(offsets) else np.zeros(1, np.int64)
+        self.bytes, self.offsets = flat_bytes(texts)
+        size = len(self.bytes)
         kind = classes[self.bytes]
         new = np.ones(size + 1, bool)
         new[1:-1] = kind[1:] != kind[:-1]
@@ -120,20 +125,36 @@ class WordBatch:
         return np.repeat(np.arange(self.n), self.counts)
 
 
-class DistinctChunks:
-    """Texts as sequences of chunks: a word with the white space before it, and what follows the last word.
+class ChunkMemory:
+    """Encodes texts chunk by chunk and remembers what each distinct chunk gave.
 
-    With ``split_signs`` a chunk also ends wherever a sign follows an ASCII letter or digit, so that a word is the
-    same chunk whatever punctuation comes after it.
+    A chunk is a word with the white space before it, or what follows the last word.  With ``split_signs`` a
+    chunk also ends wherever a sign follows an ASCII letter or digit, so that a word is the same chunk whatever
+    punctuation comes after it.
 
-    ``pieces`` holds each distinct chunk once, so that work on chunks that does not depend on their
-    neighbours is done once for each and spread over all texts by ``join``.
+    ``learn`` encodes new chunks: it returns their ids in one array, and where each chunk's ids begin and how many
+    there are.  The memory is a table with one place for each value of a hash's lowest bits; a newer chunk
+    replaces an older one at its place.
     """
 
-    def __init__(self, texts: pa.Array, split_signs: bool = False):
+    PLACES = 1 << 21
+    MOST_IDS = 1 << 24
+
+    def __init__(self, learn: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray]], split_signs: bool = False):
+        self.learn, self.split_signs = learn, split_signs
+        self._forget()
+
+    def _forget(self) -> None:
+        # The empty chunk has hash 0 and no ids.
+        self.keys = np.zeros(self.PLACES, np.uint64)
+        self.begin, self.size = np.zeros((2, self.PLACES), np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and the bounds of each text's ids; null texts have none."""
         batch = WordBatch(texts)
         ends, first = batch.end, batch.first
-        if split_signs:
+        if self.split_signs:
             cut = np.zeros(len(batch.bytes) + 1, bool)
             cut[1:-1] = SIGNS[batch.bytes[1:]] & ASCII_ALPHANUMERIC[batch.bytes[:-1]]
             cut[batch.offsets] = False
@@ -142,21 +163,23 @@ class DistinctChunks:
             first = np.searchsorted(ends, batch.offsets, "right")
         ends = np.insert(ends, first[1:], batch.offsets[1:])
         starts = np.concatenate([[0], ends[:-1]])
-        self.bounds = first + np.arange(batch.n + 1)
         hashes = span_hashes(_BYTE[batch.bytes], starts, ends, BYTE_POWERS)
-        _, index, self.which = np.unique(hashes, return_index=True, return_inverse=True)
-        data = batch.bytes.tobytes()
-        self.pieces = [data[a:b] for a, b in zip(starts[index].tolist(), ends[index].tolist(), strict=True)]
-
-    def join(self, results: list[bytes]) -> list[bytes]:
-        """For each text the ``results`` of its chunks, given as 32-bit integers, one after another."""
-        flat = np.frombuffer(b"".join(results), "<u4")
-        sizes = np.fromiter(map(len, results), np.int64, len(results)) // 4
-        begin, size = (np.cumsum(sizes) - sizes)[self.which], sizes[self.which]
+        if len(self.ids) > self.MOST_IDS:
+            self._forget()
+        place = (hashes & np.uint64(self.PLACES - 1)).astype(np.int64)
+        begin, size = self.begin[place], self.size[place]
+        new = np.flatnonzero(self.keys[place] != hashes)
+        if len(new):
+            distinct, index, which = np.unique(hashes[new], return_index=True, return_inverse=True)
+            data, index = batch.bytes.tobytes(), new[index]
+            ids, at, n = self.learn([data[a:b] for a, b in zip(starts[index].tolist(), ends[index].tolist(), strict=True)])
+            at = at + len(self.ids)
+            begin[new], size[new] = at[which], n[which]
+            self.ids = np.concatenate([self.ids, ids])
+            place = (distinct & np.uint64(self.PLACES - 1)).astype(np.int64)
+            self.keys[place], self.begin[place], self.size[place] = distinct, at, n
         upto = np.concatenate([[0], np.cumsum(size)])
-        joined = flat[np.repeat(begin - upto[:-1], size) + np.arange(upto[-1])].tobytes()
-        cuts = (4 * upto[self.bounds]).tolist()
-        return [joined[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+        return self.ids[np.repeat(begin - upto[:-1], size) + np.arange(upto[-1])], upto[first + np.arange(batch.n + 1)]
 
 
 def gram_starts(first: np.ndarray, n: int) -> np.ndarray:

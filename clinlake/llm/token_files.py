@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinlake.llm.bpe import REMEMBERED, WHITE_SPACE
-from clinlake.llm.text import DistinctChunks, slices
+from clinlake.llm.bpe import WHITE_SPACE
+from clinlake.llm.text import ChunkMemory, slices
 
 BLOCK = 512  # places of a directory entry
 _ONES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).sum(axis=1).astype(np.uint8)
@@ -100,50 +100,49 @@ class ChunkedTokenizer:
     """
 
     # Words end at ASCII white space here; texts with any other are encoded whole.
-    OTHER_SPACE = re.compile("[" + WHITE_SPACE.replace("\t-\r ", "") + "]")
+    OTHER_SPACE = "[" + WHITE_SPACE.replace("\t-\r ", "") + "]"
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one thread for each of Spark's tasks
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([self.OTHER_SPACE, *special])
         # Every symbol of a token stands for one byte.
         self.lengths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, i in self.tokenizer.get_vocab().items():
             self.lengths[i] = len(token)
-        self.known: dict[bytes, bytes] = {}
+        self.memory = ChunkMemory(self._learn, split_signs=True)
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def _learn(self, chunks: list[bytes]) -> None:
-        """Encode new chunks one after another in one text; the lengths of its tokens tell where each one ends."""
-        lines = [c for c in chunks if c[:1].isspace() and not c.isspace()]
+    def _learn(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Encode words after white space in one text, where the lengths of its tokens tell each one's end; others apart."""
+        spaced = np.array([c[:1].isspace() and not c.isspace() for c in chunks], bool)
+        lines = [c for c, own in zip(chunks, spaced.tolist(), strict=True) if own]
+        others = [c.decode() for c, own in zip(chunks, spaced.tolist(), strict=True) if not own]
         ids = self._encode(b"".join(lines).decode())
-        ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(c) for c in lines])) + 1
-        data, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
-        self.known.update((c, data[a:b]) for c, a, b in zip(lines, cuts, cuts[1:], strict=False))
-        others = list(set(chunks).difference(lines))
-        found = self.tokenizer.encode_batch_fast([c.decode() for c in others], add_special_tokens=False)
-        self.known.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(others, found, strict=True))
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
-        whole = {i: text for i, text in enumerate(texts.to_pylist())
-                 if text and (self.OTHER_SPACE.search(text) or any(s in text for s in self.special))}
-        if whole:
-            texts = pc.if_else(pa.array([i in whole for i in range(len(texts))]), "", texts)
-        chunks = DistinctChunks(texts, split_signs=True)
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = [piece for piece in chunks.pieces if piece not in self.known]
-        if new:
-            self._learn(new)
-        encoded = chunks.join([self.known[piece] for piece in chunks.pieces])
-        for i, text in whole.items():
-            encoded[i] = self._encode(text).tobytes()
-        return encoded
+        ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum(np.fromiter(map(len, lines), np.int64, len(lines)))) + 1
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        size = np.zeros(len(chunks), np.int64)
+        size[spaced], size[~spaced] = np.diff(ends, prepend=0), [len(x) for x in found]
+        begin = np.zeros(len(chunks), np.int64)
+        begin[spaced] = ends - size[spaced]
+        begin[~spaced] = len(ids) + np.cumsum(size[~spaced]) - size[~spaced]
+        return np.concatenate([ids, *[np.array(x, np.uint32) for x in found]]), begin, size
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and the bounds of each text's ids; null texts have none."""
+        whole = pc.fill_null(pc.match_substring_regex(texts, self.whole), False)
+        if not pc.any(whole).as_py():
+            return self.memory.encode(texts)
+        ids, bounds = self.memory.encode(pc.if_else(whole, "", texts))
+        parts = np.split(ids, bounds[1:-1])
+        for i in np.flatnonzero(whole):
+            parts[i] = self._encode(texts[int(i)].as_py())
+        return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
 
 
 _TOKENIZERS: dict[int, ChunkedTokenizer] = {}
@@ -158,7 +157,6 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     """
     rows = docs.select(id_column, text_column).toDF("id", "text")
     shared, key, id_type = docs.sparkSession.sparkContext.broadcast(vocabulary), hash(vocabulary), rows.schema["id"].dataType
-    end = np.array([end_id], "<u4").tobytes()
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if key not in _TOKENIZERS:
@@ -166,13 +164,13 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for own in slices(batch, "text"):
-                encoded = [ids + end for ids in _TOKENIZERS[key].encode(own.column("text"))]
-                ends = np.cumsum([len(ids) // 4 for ids in encoded])
-                ids = own.column("id")
+                tokens, bounds = _TOKENIZERS[key].encode(own.column("text"))
+                tokens = np.insert(tokens, bounds[1:], end_id)
+                ends, ids = bounds[1:] + np.arange(1, len(bounds)), own.column("id")
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([part], pa.int32()), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
                      pa.array([ends], pa.list_(pa.int64())), pa.array([before], pa.int64()),
-                     pa.array([pack(np.frombuffer(b"".join(encoded), "<u4"))], pa.binary())],
+                     pa.array([pack(tokens)], pa.binary())],
                     ["part", "ids", "ends", "before", "codes"])
                 before += int(ends[-1])
 

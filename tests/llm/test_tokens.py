@@ -10,6 +10,7 @@ from samples import SCHEMA, documents
 
 from clinlake.llm.bpe import decode_tokens, encode_texts
 from clinlake.llm.queries import vocabulary
+from clinlake.llm.text import ChunkMemory
 from clinlake.llm.token_files import ChunkedTokenizer, Codes, pack, read_token_files, write_token_files
 
 tokenizers = pytest.importorskip("tokenizers")
@@ -46,8 +47,22 @@ def test_words_encoded_apart_from_the_signs_after_them_give_the_library_s_ids():
     parts = ["it", "'s", "'", "'re", "é", "—", "…", ".", ",", "..", "(", "a1", "12", " ", "  ", "\n", "\t", "\x1f", "\x00", "_", "日", "<|", "|>"]
     texts = ["".join(rnd.choice(parts, rnd.integers(0, 25))) for _ in range(3000)]
     library = _library("byte_bpe_50k.json")
-    want = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
-    assert ChunkedTokenizer(vocabulary("byte_bpe_50k.json")).encode(pa.array(texts)) == want
+    want = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    tokenizer = ChunkedTokenizer(vocabulary("byte_bpe_50k.json"))
+    for _ in range(2):  # the second time from memory
+        ids, bounds = tokenizer.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)] == want
+
+
+def test_chunks_that_share_a_place_in_memory_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(ChunkMemory, "PLACES", 4)
+    monkeypatch.setattr(ChunkMemory, "MOST_IDS", 500)
+    library, tokenizer = _library("byte_bpe_50k.json"), ChunkedTokenizer(vocabulary("byte_bpe_50k.json"))
+    for seed in range(5):
+        texts = [text for _, text, _ in documents(seed)[:34]]
+        ids, bounds = tokenizer.encode(pa.array(texts))
+        want = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)] == want
 
 
 @pytest.mark.parametrize("size", [0, 1, 511, 512, 513, 4096, 5000])

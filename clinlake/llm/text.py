@@ -137,7 +137,7 @@ class ChunkMemory:
     replaces an older one at its place.
     """
 
-    PLACES = 1 << 21
+    PLACES = 1 << 22
     MOST_IDS = 1 << 24
 
     def __init__(self, learn: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray]], split_signs: bool = False):
@@ -147,7 +147,7 @@ class ChunkMemory:
     def _forget(self) -> None:
         # The empty chunk has hash 0 and no ids.
         self.keys = np.zeros(self.PLACES, np.uint64)
-        self.begin, self.size = np.zeros((2, self.PLACES), np.int64)
+        self.begin, self.size = np.zeros((2, self.PLACES), np.int32)
         self.ids = np.zeros(0, np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -167,7 +167,7 @@ class ChunkMemory:
         if len(self.ids) > self.MOST_IDS:
             self._forget()
         place = (hashes & np.uint64(self.PLACES - 1)).astype(np.int64)
-        begin, size = self.begin[place], self.size[place]
+        begin, size = self.begin[place].astype(np.int64), self.size[place].astype(np.int64)
         new = np.flatnonzero(self.keys[place] != hashes)
         if len(new):
             distinct, index, which = np.unique(hashes[new], return_index=True, return_inverse=True)

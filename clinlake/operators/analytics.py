@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from clinlake.functions.clinical import percent, year_month
 from clinlake.functions.fhir import json_object_ok, parse_instant
 from clinlake.operators.ordered import running_sum_within, sequence_within, shift_within
+from clinlake.session import checkpointed
 
 MIN_PAIR_PATIENTS = 10
 LAG_ALERT_DAYS = 365
+STAY_LEVELS = 11  # 4**11 days are longer than any two dates are apart
 
 
 def _count_where(cond: Column) -> Column:
@@ -99,32 +101,36 @@ def abnormal_labs(observations: DataFrame) -> DataFrame:
 def overlapping_stays(encounters: DataFrame) -> DataFrame:
     """Pairs of one patient's inpatient stays whose periods overlap.
 
-    Stays are matched only within the calendar days they cover (an interval
-    join on (patient, day)), so the work follows the number of overlapping
-    candidates, not the square of a patient's stays.  A pair is kept on the
-    day its overlap begins, which both stays always cover.
+    The later of two overlapping stays starts within the earlier one.  Time is cut into blocks of 1, 4, 16, ...
+    days; a stay is listed under the one or two blocks at least as long as itself that it touches, and looked up
+    under the block of each length in which the other stay starts.  So a stay with a wrong end year makes no more
+    rows than any other.
     """
     stays = encounters.where(
         (F.col("class_code") == "IMP") & F.col("start_datetime").isNotNull() & F.col("end_datetime").isNotNull()
     ).select("patient_id", "encounter_id", "start_datetime", "end_datetime").distinct()
-    lo = F.least(F.to_date("start_datetime"), F.to_date("end_datetime"))
-    hi = F.greatest(F.to_date("start_datetime"), F.to_date("end_datetime"))
-    days = stays.withColumn("day", F.explode(F.sequence(lo, hi)))
-    a = days.select(*[F.col(c).alias(f"a_{c}") for c in days.columns])
-    b = days.select(*[F.col(c).alias(f"b_{c}") for c in days.columns])
-    pairs = a.join(
-        b,
-        (F.col("a_patient_id") == F.col("b_patient_id")) & (F.col("a_day") == F.col("b_day"))
-        & (F.col("a_encounter_id") < F.col("b_encounter_id")),
-    ).where(
-        (F.col("a_start_datetime") < F.col("b_end_datetime")) & (F.col("b_start_datetime") < F.col("a_end_datetime"))
-        & (F.col("a_day") == F.to_date(F.greatest("a_start_datetime", "b_start_datetime")))
-    )
-    overlap_s = F.unix_timestamp(F.least("a_end_datetime", "b_end_datetime")) - F.unix_timestamp(
-        F.greatest("a_start_datetime", "b_start_datetime"))
+    first, last = F.unix_date(F.to_date("start_datetime")), F.unix_date(F.to_date("end_datetime"))
+
+    def block(day: Column, level: Column) -> Column:
+        return F.floor(day / F.pow(F.lit(4), level))
+
+    # A stay that ends before it starts holds no other stay's start.
+    earlier = stays.where(F.col("start_datetime") < F.col("end_datetime")).withColumn(
+        "level", F.ceil(F.log(4.0, (last - first + 1).cast("double"))).cast("int")
+    ).withColumn("block", F.explode(F.sequence(block(first, F.col("level")), block(last, F.col("level")))))
+    later = stays.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(STAY_LEVELS)))).withColumn(
+        "block", block(first, F.col("level")))
+    a, b = earlier.alias("a"), later.alias("b")
+    starts_later = (F.col("a.start_datetime") < F.col("b.start_datetime")) | (
+        (F.col("a.start_datetime") == F.col("b.start_datetime")) & (F.col("a.encounter_id") < F.col("b.encounter_id")))
+    pairs = a.join(b, (F.col("a.patient_id") == F.col("b.patient_id")) & (F.col("a.level") == F.col("b.level"))
+                   & (F.col("a.block") == F.col("b.block")) & (F.col("a.encounter_id") != F.col("b.encounter_id"))
+                   & starts_later & (F.col("b.start_datetime") < F.col("a.end_datetime"))
+                   & (F.col("a.start_datetime") < F.col("b.end_datetime")))
+    overlap_s = F.unix_timestamp(F.least("a.end_datetime", "b.end_datetime")) - F.unix_timestamp("b.start_datetime")
     return pairs.select(
-        F.col("a_patient_id").alias("patient_id"), F.col("a_encounter_id").alias("first_id"),
-        F.col("b_encounter_id").alias("second_id"), (overlap_s / 3600.0).alias("overlap_hours"),
+        F.col("a.patient_id").alias("patient_id"), F.least("a.encounter_id", "b.encounter_id").alias("first_id"),
+        F.greatest("a.encounter_id", "b.encounter_id").alias("second_id"), (overlap_s / 3600.0).alias("overlap_hours"),
     )
 
 
@@ -184,23 +190,19 @@ def ingestion_lag(tables: dict[str, DataFrame]) -> DataFrame:
 def comorbidity_pairs(conditions: DataFrame, min_patients: int = MIN_PAIR_PATIENTS) -> DataFrame:
     """Diagnosis pairs shared by at least ``min_patients`` patients, with lift.
 
-    Codes held by fewer than ``min_patients`` patients cannot be in a kept
-    pair, so they are pruned before pairing.  Pairs are formed from each
-    patient's distinct code set (bounded by the code vocabulary, however
-    many rows the patient has).
+    Each patient's distinct codes are gathered once, combined before the shuffle, and stored.  Pairs are formed
+    from that list, which the code vocabulary bounds however many rows the patient has.
     """
-    held = conditions.where(F.col("snomed_code").isNotNull()).select("patient_id", "snomed_code").distinct()
-    per_code = held.groupBy("snomed_code").agg(F.count(F.lit(1)).alias("code_patients"))
-    n_patients = held.select(F.count_distinct("patient_id")).scalar()
-    frequent = held.join(per_code.where(F.col("code_patients") >= min_patients), "snomed_code")
-    a = frequent.select("patient_id", F.col("snomed_code").alias("code_a"), F.col("code_patients").alias("pa"))
-    b = frequent.select(F.col("patient_id").alias("pid_b"), F.col("snomed_code").alias("code_b"),
-                        F.col("code_patients").alias("pb"))
-    pairs = a.join(b, (F.col("patient_id") == F.col("pid_b")) & (F.col("code_a") < F.col("code_b")))
-    counted = pairs.groupBy("code_a", "code_b").agg(
-        F.count(F.lit(1)).alias("patients"), F.first("pa").alias("pa"), F.first("pb").alias("pb")
-    ).where(F.col("patients") >= min_patients)
-    return counted.select(
+    held = checkpointed(conditions.where("patient_id is not null and snomed_code is not null").groupBy("patient_id").agg(
+        F.array_sort(F.collect_set("snomed_code")).alias("codes")))
+    per_code = held.select(F.explode("codes").alias("code")).groupBy("code").agg(F.count(F.lit(1)).alias("holders"))
+    pairs = held.select("codes", F.explode("codes").alias("code_a")).select(
+        "code_a", F.explode(F.filter("codes", lambda c: c > F.col("code_a"))).alias("code_b"))
+    counted = pairs.groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("patients")).where(
+        F.col("patients") >= min_patients)
+    sized = counted.join(per_code.toDF("code_a", "pa"), "code_a").join(per_code.toDF("code_b", "pb"), "code_b")
+    n_patients = held.select(F.count(F.lit(1))).scalar()
+    return sized.select(
         "code_a", "code_b", "patients",
         (F.col("patients") * n_patients / (F.col("pa") * F.col("pb"))).cast("double").alias("lift"),
     )

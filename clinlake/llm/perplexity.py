@@ -1,10 +1,11 @@
-"""Quality rules: simple counts of each text, and the perplexity of its spelling.
-
-The language model is an interpolated modified Kneser-Ney model of character
-trigrams (bytes, white space as one blank).  Spark counts the trigrams of all texts.
-There are at most 256**3 of them, so the fitted model is small however large
-the corpus is: sorted arrays of packed n-grams with their probabilities, which
-tasks search.  A text is rejected if its perplexity leaves the band of its language.
+"""Quality rules: simple counts of each text, and the perplexity of its words.
+
+How likely a word is after the two before it comes from the word n-grams of other texts
+(``word_model``).  New words are judged by their spelling: an interpolated modified Kneser-Ney
+model of character trigrams (bytes, white space as one blank).  There are at most 256**3 of
+those, so the spelling model is small however large the corpus is: sorted arrays of packed
+n-grams with their probabilities, which tasks search.  A text is rejected if its perplexity
+leaves the band of its language.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinlake.llm.text import WORDS, WordBatch, gram_hashes, gram_starts, mix, per_slice, slices
+from clinlake.llm.word_model import log_perplexities, text_keys
 from clinlake.session import checkpointed
 
 BLANK = 32
@@ -130,6 +132,19 @@ def train(docs: DataFrame, text_column: str = "text") -> SpellingModel:
     return SpellingModel(rows["code"].to_numpy(np.int64), rows["n"].to_numpy(np.int64))
 
 
+def _spelled(batch: WordBatch, model: SpellingModel) -> pa.RecordBatch:
+    """The different words, by their hash, with the log-probability of their letters and of their end."""
+    words, at = np.unique(batch.hashes(), return_index=True)
+    start, end = batch.start[at], batch.end[at]
+    codes = _trigrams(batch)
+    # Whatever stands before a word must not matter: no text has byte 0 there, so its first letter follows a blank only.
+    codes[start] = (np.uint32(BLANK) << np.uint32(8)) | batch.bytes[start]
+    upto = np.concatenate([[0.0], np.cumsum(model.log_probabilities(codes))])
+    ends = ((codes[end - 1] & np.uint32(0xFFFF)) << np.uint32(8)) | np.uint32(BLANK)
+    logs = upto[end] - upto[start] + model.log_probabilities(ends)
+    return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(logs)], ["word", "spelled"])
+
+
 def _repeated_words(batch: WordBatch) -> np.ndarray:
     """Words of each text that lie in a three-word run found at least twice in it."""
     starts = gram_starts(batch.first, 3)
@@ -162,7 +177,9 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 def measure(docs: DataFrame, model: SpellingModel, id_column: str = "doc_id", text_column: str = "text",
             language_column: str = "lang") -> DataFrame:
-    """Id, language, the counts and ``log_perplexity`` (per byte; 0 for empty texts) of every row.
+    """Id, language, the counts and ``log_perplexity`` (per word; 0 for texts without letters and digits) of every row.
+
+    ``model`` gives the likelihood of words that the other texts lack.
 
     ``n_words``, ``word_chars`` (characters in words), ``n_symbols`` (of ``#*$%&|<>``), ``n_dup_lines`` (lines with a
     word that equal an earlier line) and ``n_repeat_words`` (words in three-word runs found at least twice).
@@ -173,16 +190,23 @@ def measure(docs: DataFrame, model: SpellingModel, id_column: str = "doc_id", te
     def count(part: pa.RecordBatch) -> pa.RecordBatch:
         texts = part.column("text")
         batch = WordBatch(texts)
-        logs = _sums(shared.value.log_probabilities(_trigrams(batch)), batch.offsets)
         counts = [batch.counts, _sums(_LETTER[batch.bytes], batch.offsets), _sums(_SYMBOL[batch.bytes], batch.offsets),
-                  [_repeated_lines(text) for text in texts.cast(pa.binary()).to_pylist()], _repeated_words(batch)]
-        return pa.RecordBatch.from_arrays(
-            [part.column("id"), part.column("language"), *[pa.array(c, pa.int64()) for c in counts],
-             pa.array(-logs / np.maximum(np.diff(batch.offsets), 1))], ["id", "language", *COUNTS, "log_perplexity"])
-
-    schema = T.StructType([rows.schema["id"], rows.schema["language"], *[T.StructField(c, T.LongType()) for c in COUNTS],
-                           T.StructField("log_perplexity", T.DoubleType())])
-    return rows.mapInArrow(per_slice(count, "text"), schema).withColumnRenamed("id", id_column)
+                  [_repeated_lines(text) for text in texts.cast(pa.binary()).to_pylist()], _repeated_words(batch),
+                  text_keys(batch)]
+        return pa.RecordBatch.from_arrays([part.column("id"), part.column("language"), *[pa.array(c, pa.int64()) for c in counts]],
+                                          ["id", "language", *COUNTS, "text_key"])
+
+    def spell(part: pa.RecordBatch) -> pa.RecordBatch:
+        return _spelled(WordBatch(part.column("text")), shared.value)
+
+    schema = T.StructType([rows.schema["id"], rows.schema["language"],
+                           *[T.StructField(c, T.LongType()) for c in (*COUNTS, "text_key")]])
+    spelling = rows.select("text").mapInArrow(per_slice(spell, "text"), "word long, spelled double").groupBy("word").agg(
+        F.round(F.max("spelled"), 6).alias("spelled"))
+    judged = log_perplexities(rows, spelling)
+    counted = rows.mapInArrow(per_slice(count, "text"), schema).join(judged, "text_key", "left")
+    return counted.select(F.col("id").alias(id_column), "language", *COUNTS,
+                          F.coalesce("log_perplexity", F.lit(0.0)).alias("log_perplexity"))
 
 
 def apply_rules(measured: DataFrame, min_words: int = 50, max_repeated: int = 50, spread: float = 6.0,

@@ -215,15 +215,16 @@ def apply_rules(measured: DataFrame, min_words: int = 50, max_repeated: int = 50
 
     The base rules reject texts of fewer than ``min_words`` words or with over ``max_repeated`` percent repeated words.
     A band reaches ``spread`` times the distance from the median to each quartile, ``least_margin`` at least, over
-    the texts of a language that pass the base rules.  Rows without a language share one band.
+    the texts of a language that pass the base rules.  Texts far below are mostly near-copies of others, which are no
+    junk, so the lower limit leaves out one text in a thousand at most.  Rows without a language share one band.
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     rows = checkpointed(measured.withColumn("base_failed", failed))
-    quartiles = rows.where("not base_failed").groupBy("language").agg(
-        F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75]).alias("q"))
+    quartiles = rows.where("not base_failed and log_perplexity > 0").groupBy("language").agg(
+        F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75, 0.001]).alias("q"))
     margin = [F.greatest(spread * (F.col("q")[i + 1] - F.col("q")[i]), F.lit(least_margin)) for i in (0, 1)]
     bands = quartiles.select(F.col("language").alias("_language"), F.struct(
-        (F.col("q")[1] - margin[0]).alias("low"), (F.col("q")[1] + margin[1]).alias("high")).alias("band"))
+        F.least(F.col("q")[1] - margin[0], F.col("q")[3]).alias("low"), (F.col("q")[1] + margin[1]).alias("high")).alias("band"))
     joined = rows.join(bands, rows["language"].eqNullSafe(bands["_language"]), "left").drop("_language")
-    inside = F.col("log_perplexity").between(F.col("band.low"), F.col("band.high"))
+    inside = (F.col("log_perplexity") > 0) & F.col("log_perplexity").between(F.col("band.low"), F.col("band.high"))
     return joined.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))

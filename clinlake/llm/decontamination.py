@@ -7,13 +7,13 @@ block whose impacts for a passage cannot add up to the threshold is skipped, and
 the rest is scored.  Impacts are shares of an item's score against its own text, so one
 threshold serves items of every length.
 
-What is retrieved is then verified: the passage must hold enough of the five-word runs of the
-item's question and of its answer.
+What is retrieved is then verified: the passage must hold enough of the item's five-word runs, or all
+but one word of it, as a single altered word breaks most runs of a short text.  If the benchmark
+has questions and answers apart, this holds for each of them.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -34,36 +34,43 @@ RUN = 5  # words
 
 
 class Item(NamedTuple):
-    """One benchmark item; an item without an answer has an empty one."""
+    """One benchmark item; one given as a single text has it as its question and an empty answer."""
 
     id: object
     question: str
     answer: str
 
 
-def split_answer(text: str) -> tuple[str, str]:
-    """An item given as one text: its last sentence is the answer, all before it the question."""
-    parts = re.split(r"(?<=[.!?])\s+", text.strip())
-    return " ".join(parts[:-1]), parts[-1]
-
-
-class Runs(NamedTuple):
-    """Distinct hashes of a text's runs of ``length`` words: five, or all if it is shorter."""
+class Part(NamedTuple):
+    """The words of a text, and the distinct hashes of its runs of ``length`` words: five, or all if it is shorter."""
 
+    words: np.ndarray
     length: int
-    hashes: np.ndarray
+    runs: np.ndarray
 
     @classmethod
-    def of(cls, words: np.ndarray) -> Runs:
+    def of(cls, words: np.ndarray) -> Part:
         n = min(RUN, len(words))
-        return cls(n, np.unique(gram_hashes(words, np.arange(len(words) - n + 1), n)) if n else words)
+        return cls(words, n, np.unique(gram_hashes(words, np.arange(len(words) - n + 1), n)) if n else words)
 
-    def share_in(self, passage: np.ndarray) -> float:
-        """Share of the runs that the passage holds; 1 if there are none."""
+    def is_in(self, passage: np.ndarray, overlap: float) -> bool:
+        """Whether the passage holds a share ``overlap`` of the runs, or all words but one; always if there are none."""
         if not self.length:
-            return 1.0
+            return True
         held = gram_hashes(passage, np.arange(max(len(passage) - self.length + 1, 0)), self.length)
-        return float(np.isin(self.hashes, held).mean())
+        share = float(np.isin(self.runs, held).mean())
+        # In longer texts one word breaks too few runs to matter; of fewer than five words too little would be left.
+        short = RUN <= len(self.words) and RUN > (1 - overlap) * len(self.runs)
+        return share >= overlap or (short and self._but_one_word(passage))
+
+    def _but_one_word(self, passage: np.ndarray) -> bool:
+        """Whether the text is in the passage with one word replaced, added or left out."""
+        n = len(self.words)
+        edge = np.zeros(n, np.uint64)
+        same = np.lib.stride_tricks.sliding_window_view(np.concatenate([edge, passage, edge]), n) == self.words
+        head = np.logical_and.accumulate(same, axis=1).sum(axis=1)
+        tail = np.logical_and.accumulate(same[:, ::-1], axis=1).sum(axis=1)
+        return bool((head + tail >= n - 1).any() or (head[:-1] + tail[1:] >= n).any() or (head[1:] + tail[:-1] >= n - 1).any())
 
 
 def words_of(texts: pa.Array) -> WordBatch:
@@ -98,7 +105,7 @@ class ItemIndex:
         self.impacts = np.zeros((len(self.terms), blocks * BLOCK), np.float32)
         self.impacts[where, item] = share
         self.greatest = self.impacts.reshape(len(self.terms), blocks, BLOCK).max(axis=2)
-        self.questions, self.answers = [Runs.of(q) for q in questions], [Runs.of(a) for a in answers]
+        self.questions, self.answers = [Part.of(q) for q in questions], [Part.of(a) for a in answers]
 
     def search(self, texts: pa.Array, threshold: float, overlap: float) -> list[tuple[int, int]]:
         """(text, item) of every verified match."""
@@ -133,7 +140,7 @@ class ItemIndex:
         return sorted(found)
 
     def _verified(self, passage: np.ndarray, item: int, overlap: float) -> bool:
-        return all(runs[item].share_in(passage) >= overlap for runs in (self.questions, self.answers))
+        return all(parts[item].is_in(passage, overlap) for parts in (self.questions, self.answers))
 
 
 class Matcher(NamedTuple):
@@ -154,16 +161,15 @@ def matchers(items: DataFrame, text_column: str = "text", item_column: str = "it
              overlap: float = 0.8, index_items: int = 512, pass_items: int = 16_384) -> Iterator[Matcher]:
     """Indexes of a benchmark, about ``pass_items`` items at a time: a larger one takes more passes over the documents.
 
-    ``items`` has an id and either ``question`` and ``answer``, or one text that ``split_answer`` divides.  Items
-    without a word are left out.  ``threshold`` is the share of an item's own score that a passage must reach,
-    ``overlap`` the share of the word runs of question and answer that it must hold.
+    ``items`` has an id and either ``question`` and ``answer``, or one text.  Items without a word are left out.  ``threshold`` is the share of an item's own score that a passage must reach,
+    ``overlap`` the share of the word runs of the text, or of question and answer each, that it must hold.
     """
     own = ["question", "answer"] if {"question", "answer"} <= set(items.columns) else [text_column]
     parts = items.select(F.col(item_column).alias("item"), *own)
     passes = max(1, -(-parts.count() // pass_items))
     for number in range(passes):
         rows = parts.where(F.pmod(F.xxhash64("item", *own), F.lit(passes)) == number).collect()
-        found = {Item(r[0], r[1] or "", r[2] or "") if len(own) == 2 else Item(r[0], *split_answer(r[1] or "")) for r in rows}
+        found = {Item(r[0], r[1] or "", r[2] or "" if len(own) == 2 else "") for r in rows}
         usable = sorted((i for i in found if any(map(len, _words([i.question, i.answer])))), key=repr)
         indexes = [ItemIndex(usable[i:i + index_items]) for i in range(0, len(usable), index_items)]
         yield Matcher(items.sparkSession.sparkContext.broadcast(indexes), threshold, overlap)

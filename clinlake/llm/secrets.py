@@ -27,6 +27,7 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+JOINTS = "+/_=-"
 
 # Strings that look random but are public identifiers or placeholders.
 ALLOWED = (
@@ -93,17 +94,28 @@ class Scanner:
             for m in pattern.finditer(text):
                 yield m.start(), rank, m.end()
 
+    def pieces(self, text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[int, str]]:
+        """Start and characters of what the known forms leave of each candidate, without the sign that joined them."""
+        for m in CANDIDATE.finditer(text):
+            at = m.start()
+            known = [(start, end) for start, _, end in found if start < m.end() and at < end]
+            for start, end in [*known, (m.end(), m.end())]:
+                first = at + (at > m.start() and text[at:at + 1] in JOINTS)
+                last = start - (start < m.end() and text[start - 1:start] in JOINTS)
+                if last - first >= self.window:
+                    yield first, text[first:last]
+                at = max(at, end)
+
     def spans(self, text: str) -> list[tuple[int, int, int]]:
         """All spans by start, then kind; random strings only outside the known forms."""
         found = sorted(self.known(text))
         random = []
-        for m in CANDIDATE.finditer(text):
-            value = m.group()
-            if self.allowed.fullmatch(value) or any(s < m.end() and m.start() < e for s, _, e in found):
+        for start, value in self.pieces(text, found):
+            if self.allowed.fullmatch(value):
                 continue
             limit = next((limit for pattern, limit in self.classes if pattern.fullmatch(value)), None)
             if limit is not None and (span := random_span(value, self.window, limit)):
-                random.append((m.start() + span[0], 3, m.start() + span[1]))
+                random.append((start + span[0], 3, start + span[1]))
         return sorted(found + random)
 
 

@@ -94,19 +94,10 @@ def _three_apart(prints: DataFrame) -> DataFrame:
         "a", F.col("fingerprint").alias("b")).distinct()
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    size: int = SHINGLE) -> DataFrame:
-    """Id, ``fingerprint`` and ``component_id`` of every row.
-
-    Rows are linked if their fingerprints differ in at most three bits; ``component_id`` is the
-    smallest id that links lead to, the row's own included.  Null and empty texts have
-    fingerprint 0 and are linked like any other.  Null ids get a component but never name one,
-    unless it has no other id.
-    """
-    spark = docs.sparkSession
-    found = checkpointed(fingerprints(docs, id_column, text_column, size).toDF("id", "fingerprint"))
+def _components(found: DataFrame) -> DataFrame:
+    """``component`` (a fingerprint) and ``component_id`` of each different fingerprint of ``found`` (id, fingerprint)."""
     # Few bytes, but each row becomes 65: keep as many tasks as the session gives a shuffle.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     prints = checkpointed(found.groupBy("fingerprint").agg(F.min("id").alias("first")).repartition(tasks, "fingerprint"))
 
     def labelled(links: DataFrame) -> DataFrame:
@@ -118,7 +109,20 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     pairs = _three_apart(labelled(close).repartition(tasks, "fingerprint"))
     nodes = labelled(connected_components(star.unionByName(pairs)))
     smallest = nodes.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = nodes.join(smallest, "component").select("fingerprint", "component_id")
+    return nodes.join(smallest, "component").select("fingerprint", "component", "component_id")
+
+
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                    size: int = SHINGLE) -> DataFrame:
+    """Id, ``fingerprint`` and ``component_id`` of every row.
+
+    Rows are linked if their fingerprints differ in at most three bits; ``component_id`` is the
+    smallest id that links lead to, the row's own included.  Null and empty texts have
+    fingerprint 0 and are linked like any other.  Null ids get a component but never name one,
+    unless it has no other id.
+    """
+    found = checkpointed(fingerprints(docs, id_column, text_column, size).toDF("id", "fingerprint"))
+    named = _components(found).select("fingerprint", "component_id")
     return found.join(named, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
 
@@ -126,10 +130,17 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
                          size: int = SHINGLE) -> DataFrame:
     """One row of each group of near-duplicates, with all its columns: the one with the smallest id.
 
-    If several rows have that id, one of them stays.
+    Null ids come last.  Groups are told apart by their texts only, so ids may be missing or repeated.
     """
-    groups = near_duplicates(docs, id_column, text_column, size)
-    kept = groups.select(F.col("component_id").alias("_kept")).distinct()
-    rows = docs.join(kept, docs[id_column].eqNullSafe(kept["_kept"]), "left_semi")
-    same_id = Window.partitionBy(id_column).orderBy(F.xxhash64(text_column))
-    return rows.withColumn("_copy", F.row_number().over(same_id)).where("_copy = 1").drop("_copy")
+    found = checkpointed(fingerprints(docs, id_column, text_column, size).toDF("id", "fingerprint"))
+    groups = _components(found).select(F.col("fingerprint").alias("_fingerprint"), F.col("component").alias("_component"))
+
+    def mark(batch: pa.RecordBatch) -> pa.RecordBatch:
+        prints = [fingerprint(text, size) for text in batch.column(text_column).to_pylist()]
+        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(prints, pa.int64())], [*batch.schema.names, "_fingerprint"])
+
+    schema = T.StructType([*docs.schema.fields, T.StructField("_fingerprint", T.LongType())])
+    rows = docs.mapInArrow(per_slice(mark, text_column), schema).join(groups, "_fingerprint")
+    order = F.struct(F.col(id_column).isNull(), F.col(id_column), F.xxhash64(text_column))
+    kept = rows.groupBy("_component").agg(F.min_by(F.struct(*docs.columns), order).alias("_row"))
+    return kept.select("_row.*")

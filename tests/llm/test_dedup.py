@@ -4,7 +4,7 @@ import random
 from collections import Counter
 
 import xxhash
-from samples import SCHEMA, documents
+from samples import SCHEMA, documents, sentence
 from pyspark.sql import functions as F
 
 from clinlake.llm.components import connected_components
@@ -73,6 +73,15 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert sorted(r[0] for r in kept.select("doc_id").collect()) == sorted(r[0] for r in groups.collect())
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    rnd = random.Random(5)
+    texts = [sentence(rnd, 60) for _ in range(12)]
+    rows = [(None if i < 6 else 7, text, "extra") for i, text in enumerate(texts)] * 2 + [(3, texts[0], "extra")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+    assert [r.doc_id for r in kept if r.text == texts[0]] == [3]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(
         spark.createDataFrame([(900, 901), (901, 900), (7, 7)], "a long, b long"))

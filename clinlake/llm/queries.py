@@ -6,15 +6,30 @@ page or match, with numbers and checksums in place of long texts.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinlake.llm import bpe, decontamination, language, perplexity, quality, repeats, secrets, simhash, token_files, urls
+from clinlake.llm import (
+    bpe,
+    clustering,
+    decontamination,
+    language,
+    licenses,
+    perplexity,
+    quality,
+    repeats,
+    secrets,
+    simhash,
+    token_files,
+    urls,
+    whitening,
+)
 from clinlake.llm.text import read_table
-from clinlake.session import checkpoint_dir
+from clinlake.session import checkpoint_dir, checkpointed
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
              "com/de/": "block"}
@@ -106,3 +121,39 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     judged = perplexity.apply_rules(perplexity.measure(docs, perplexity.train(docs)))
     return judged.select("doc_id", *perplexity.COUNTS, "base_failed", "kept", "language", "log_perplexity", "band")
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding on the first four whitened components, with figures that show how well they are whitened."""
+    found, model = whitening.whiten(read_table(spark, folder, "embeddings"))
+    n, error, trace = (model.n, model.identity_error, model.trace) if model else (0, 0.0, 1.0)
+    shares = F.array(*[F.lit(float(e / trace)) for e in model.eigenvalues] if model else []).cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding after five rounds from 40 centroids, with distances and a checksum of its centroid."""
+    vectors = read_table(spark, folder, "embeddings")
+    found, centroids = clustering.cluster_vectors(vectors, clustering.hashed_starts(clustering.usable(vectors)))
+    found = checkpointed(found)
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))  # a row for each centroid
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    named = sums.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    return found.join(F.broadcast(named), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.get(F.array(*map(F.lit, digests)).cast("array<string>"), F.col("cluster")).alias("centroid_sha256"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names or quotes, and where the first and last phrase that names one starts."""
+    found = licenses.scan_licenses(read_table(spark, folder, "documents"))
+    starts, named = F.transform("phrases", lambda p: p.start), F.transform("phrases", lambda p: p.label)
+    quoted = F.transform("notices", lambda n: n.label)
+    covered = F.coalesce(F.array_max(F.transform("notices", lambda n: n.covered)), F.lit(0.0))
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).cast("long").alias("first_word"),
+        F.array_max(starts).cast("long").alias("last_word"), F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, quoted)), ",").alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(covered).alias("score"))

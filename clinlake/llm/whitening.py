@@ -124,8 +124,16 @@ def _matrix(column: pa.Array, size: int) -> np.ndarray:
     return np.asarray(column.flatten(), np.int64).reshape(-1, size)
 
 
-def _summed(vectors: DataFrame, values: Callable[[pa.Array], np.ndarray], kind: str) -> dict[int, int | float]:
-    """The sums over all vectors of what ``values`` makes of a matrix of them, one number for each place."""
+def _summed(vectors: DataFrame, values: Callable[[pa.Array], np.ndarray], kind: str) -> np.ndarray:
+    """The sum over all vectors of the small matrix that ``values`` makes of a block of them.
+
+    Each task sends one row for each row of the matrix, and equal rows of all tasks are added up in parallel.
+    """
+
+    def rows(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if totals:
+            values = pa.array([total.tolist() for total in totals.values()], pa.list_(pa.int64() if kind == "long" else pa.float64()))
+            yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), values], ["place", "sums"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
@@ -133,11 +141,19 @@ def _summed(vectors: DataFrame, values: Callable[[pa.Array], np.ndarray], kind:
             for at in range(0, batch.num_rows, BLOCK):
                 found = values(batch.column("x").slice(at, BLOCK))
                 total = found if total is None else total + found
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "value"])
+        yield from rows({} if total is None else dict(enumerate(total)))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for place, sums in zip(batch.column("place").to_pylist(), batch.column("sums"), strict=True):
+                sums = np.asarray(sums.values)
+                totals[place] = totals[place] + sums if place in totals else sums
+        yield from rows(totals)
 
-    rows = vectors.select("x").mapInArrow(add, f"place long, value {kind}").groupBy("place").agg(F.sum("value").alias("value"))
-    return {row.place: row.value for row in rows.toLocalIterator()}
+    schema = f"place int, sums array<{kind}>"
+    found = vectors.select("x").mapInArrow(add, schema).repartition("place").mapInArrow(merge, schema)
+    return np.array([row.sums for row in sorted(found.toLocalIterator(), key=lambda row: row.place)])
 
 
 def fit(vectors: DataFrame, number: int = 4) -> Whitening | None:
@@ -152,37 +168,31 @@ def fit(vectors: DataFrame, number: int = 4) -> Whitening | None:
     if len(widths) > 1:
         raise ValueError(f"vectors of different lengths: {sorted(widths)}")
     size = widths[0]
-    upper = np.triu_indices(size)
 
     def sums(x: pa.Array) -> np.ndarray:
-        return np.append(_matrix(x, size).sum(axis=0), len(x))
+        return np.append(_matrix(x, size).sum(axis=0), len(x))[None]
 
-    totals = _summed(distinct, sums, "long")
-    n = totals.pop(size)
-    mean = np.array([totals[i] / n for i in range(size)])
+    *totals, n = _summed(distinct, sums, "long")[0].tolist()
+    mean = np.array([total / n for total in totals])
 
     def products(x: pa.Array) -> np.ndarray:
         centred = _matrix(x, size) - mean
-        return (centred.T @ centred)[upper]
+        return centred.T @ centred
 
-    covariance = np.zeros((size, size))
-    found = _summed(distinct, products, "double")
-    covariance[upper] = [found[i] / n for i in range(len(upper[0]))]
-    covariance = np.triu(covariance) + np.triu(covariance, 1).T
+    covariance = _summed(distinct, products, "double") / n
+    covariance = (covariance + covariance.T) / 2
     values, components = greatest_components(covariance, number)
     scaling = (components / np.sqrt(values)[:, None]).T
-    k = len(values)
 
     def whitened(x: pa.Array) -> np.ndarray:
         white = (_matrix(x, size) - mean) @ scaling
-        return np.concatenate([white.sum(axis=0), (white.T @ white).ravel()])
+        return np.vstack([white.sum(axis=0), white.T @ white])
 
     error = 0.0
-    if k:
-        found = _summed(distinct, whitened, "double")
-        flat = np.array([found[i] / n for i in range(k + k * k)])
-        error = float(np.abs(flat[k:].reshape(k, k) - np.outer(flat[:k], flat[:k]) - np.eye(k)).max())
-    return Whitening(n, [totals[i] for i in range(size)], components, values, float(np.trace(covariance)), error)
+    if len(values):
+        means, *squares = _summed(distinct, whitened, "double") / n
+        error = float(np.abs(squares - np.outer(means, means) - np.eye(len(values))).max())
+    return Whitening(n, totals, components, values, float(np.trace(covariance)), error)
 
 
 def whiten(vectors: DataFrame, number: int = 4, id_column: str = "vec_id", vector_column: str = "embedding",

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.operators.ordered import running_sum_within, sequence_within
+from clinlake.session import checkpointed
 
 # The 26 model features, in model order.
 FEATURES = [
@@ -106,3 +107,35 @@ def class_weights(split: DataFrame) -> DataFrame:
         "label", "rows",
         F.when(F.col("label") == 0, F.lit(1.0)).otherwise(F.try_divide(neg.cast("double"), pos)).alias("weight"),
     )
+
+
+def feature_drift(known: DataFrame, new: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """How far the values of each feature in ``new`` are from those in ``known``.
+
+    ``distance`` is the greatest difference, over all values, of the shares of non-null values up to it (Kolmogorov-Smirnov).
+    Equal values are counted first; a running sum of whole numbers over the different ones then gives it exactly.
+    """
+    cols = cols or NUMERIC
+
+    def counted(group: DataFrame, name: str, other: str) -> DataFrame:
+        long = group.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols])))
+        return long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias(name)).withColumn(other, F.lit(0).cast("long"))
+
+    both = checkpointed(counted(known, "known", "new").unionByName(counted(new, "new", "known")).groupBy("feature", "value").agg(
+        F.sum("known").alias("known"), F.sum("new").alias("new")))
+    totals = both.groupBy("feature").agg(*[total for g in ("known", "new") for total in (
+        F.sum(g).alias(f"{g}_rows"), F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col(g))), F.lit(0)).alias(f"{g}_values"))])
+    exact = "decimal(38,0)"
+    step = F.col("known") * F.col("new_values").cast(exact) - F.col("new") * F.col("known_values").cast(exact)
+    steps = both.where(F.col("value").isNotNull()).join(totals, "feature").select("feature", "value", step.cast(exact).alias("step"))
+    gaps = running_sum_within(steps, ["feature"], [F.col("value").asc()], "step", "gap").groupBy("feature").agg(
+        F.max(F.abs("gap")).alias("gap"))
+    features = known.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
+    size = F.col("known_values").cast("double") * F.col("new_values")
+
+    def missing(group: str) -> Column:
+        return F.try_divide(F.col(f"{group}_rows") - F.col(f"{group}_values"), F.col(f"{group}_rows")).alias(f"{group}_missing")
+
+    return features.join(totals, "feature", "left").join(gaps, "feature", "left").select(
+        "feature", missing("known"), missing("new"), F.try_divide(F.col("gap").cast("double"), size).alias("distance"))

@@ -170,3 +170,34 @@ def shift_within(df: DataFrame, keys: list[str], order: list[Column], cols: list
     return expanded.select(
         *base, *[F.when(edge, F.col(prefix + c)).otherwise(F.col(c)).alias(prefix + c) for c in cols]
     )
+
+
+def as_of_within(facts: DataFrame, moments: DataFrame, keys: list[str], time: str, sums: list[str],
+                 lasts: list[str] | None = None) -> DataFrame:
+    """``moments`` with what was known of their key by then: totals of ``sums`` and latest non-null ``lasts``.
+
+    ``facts`` has at most one row per key and time.  Facts at the very time of a moment count, unless its
+    boolean column ``before`` is true.  Facts and moments are sorted together once, so no pairs of them are made.
+    """
+    lasts = lasts or []
+    own = [c for c in moments.columns if c not in (*keys, time)]
+    marked = moments.select(*keys, time, F.when(F.col("before"), -1).otherwise(1).alias("_side"),
+                            F.struct(*own).alias("_moment"))
+    events = facts.select(*keys, time, F.lit(0).alias("_side"), *sums, *lasts)
+    order = [F.col(time).asc_nulls_first(), F.col("_side").asc()]
+    ranged = _ranged(events.unionByName(marked, allowMissingColumns=True), keys, order)
+    upto = Window.partitionBy(SLICE, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select(*keys, time, SLICE, "_moment", *[F.sum(c).over(upto).alias(c) for c in sums],
+                          *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in lasts]).where("_moment is not null")
+    place = F.struct(time, "_side")
+    ends = ranged.groupBy(*keys, SLICE).agg(*[F.sum(c).alias(c) for c in sums], *[
+        F.max_by(c, F.when(F.col(c).isNotNull(), place)).alias(c) for c in lasts])
+    before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = _renamed(ends.select(*keys, SLICE, *[F.sum(c).over(before).alias(f"_before_{c}") for c in sums],
+                                   *[F.last(c, ignorenulls=True).over(before).alias(f"_before_{c}") for c in lasts]), keys)
+    joined = local.join(carried, _key_match(local, keys), "left")
+    zero = F.lit(0)
+    return joined.select(
+        *[local[k] for k in keys], local[time], "_moment.*",
+        *[(F.coalesce(local[c], zero) + F.coalesce(F.col(f"_before_{c}"), zero)).alias(c) for c in sums],
+        *[F.coalesce(local[c], F.col(f"_before_{c}")).alias(c) for c in lasts])

@@ -9,6 +9,8 @@ Pass ``salt`` to hash ``salt || value`` instead.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,3 +73,20 @@ def pseudonymise_key(df: DataFrame, key: str = "patient_id", out: str = "patient
     """Replace the key by its SHA-256 hex, keeping it first."""
     rest = [c for c in df.columns if c != key]
     return df.select(sha256_hex(F.col(key)).alias(out), *rest)
+
+
+DEMOGRAPHICS = ("birth_date", "gender", "country", "race", "ethnicity")
+
+
+def shared_demographics(summary: DataFrame) -> DataFrame:
+    """For each row, how many have the same demographics, and how many if only the year of birth is known.
+
+    1 means that the patient can be singled out without a name.  Nulls count as equal.  Groups are counted before they are
+    joined back, so that a group of any size is combined within tasks first and Spark can split it in the join.
+    """
+    rows = summary.select("patient_id", *DEMOGRAPHICS, F.substring("birth_date", 1, 4).alias("birth_year"))
+    for keys, name in ((DEMOGRAPHICS, "same_demographics"), (("birth_year", *DEMOGRAPHICS[1:]), "same_birth_year")):
+        sizes = rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.count(F.lit(1)).alias(name))
+        match = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+        rows = rows.join(sizes, match).drop(*[f"_{k}" for k in keys])
+    return rows.select("patient_id", "same_demographics", "same_birth_year")

@@ -294,9 +294,20 @@ def _range_bounds(range0: Column) -> tuple[Column, Column]:
     return F.when(~broken, low), F.when(~broken, high)
 
 
+def _code_and_value(o: Column) -> tuple[list[Column], list[Column]]:
+    """What was measured and the result, of an observation or of one part of a panel."""
+    loinc = pick_coding(o["code"]["coding"], "loinc", fallback_first=True)
+    return [loinc["code"].alias("loinc_code"), loinc["display"].alias("loinc_display")], [
+        lenient_double(o["valueQuantity"]["value"]).alias("value_quantity"),
+        o["valueQuantity"]["unit"].alias("value_unit"),
+        o["valueString"].alias("value_string"),
+        first_coding(o["valueCodeableConcept"])["display"].alias("value_code"),
+    ]
+
+
 def flatten_observations(raw: DataFrame) -> DataFrame:
     o = F.col("r")
-    loinc = pick_coding(o["code"]["coding"], "loinc", fallback_first=True)
+    code, value = _code_and_value(o)
     low, high = _range_bounds(F.get(o["referenceRange"], 0))
     return require_patient(
         parsed_resources(raw, "Observation", OBSERVATION_SCHEMA, carry=CARRIED).select(
@@ -305,13 +316,9 @@ def flatten_observations(raw: DataFrame) -> DataFrame:
             _ref(o["encounter"]).alias("encounter_id"),
             o["status"].alias("status"),
             first_concept_coding(o["category"])["code"].alias("category"),
-            loinc["code"].alias("loinc_code"),
-            loinc["display"].alias("loinc_display"),
+            *code,
             parse_instant(o["effectiveDateTime"]).alias("effective_datetime"),
-            lenient_double(o["valueQuantity"]["value"]).alias("value_quantity"),
-            o["valueQuantity"]["unit"].alias("value_unit"),
-            o["valueString"].alias("value_string"),
-            first_coding(o["valueCodeableConcept"])["display"].alias("value_code"),
+            *value,
             first_concept_coding(o["interpretation"])["display"].alias("interpretation"),
             low.alias("reference_range_low"),
             high.alias("reference_range_high"),
@@ -320,6 +327,30 @@ def flatten_observations(raw: DataFrame) -> DataFrame:
     )
 
 
+COMPONENT_SCHEMA = (
+    f"resourceType string, id string, subject {REF}, encounter {REF}, effectiveDateTime string, "
+    f"component array<struct<code:{CC},valueQuantity:struct<value:string,unit:string>,valueString:string,"
+    f"valueCodeableConcept:{CC}>>"
+)
+
+
+def flatten_observation_components(raw: DataFrame) -> DataFrame:
+    """One typed row per part of each panel observation, numbered from 1; parts without a code or value stay."""
+    o = F.col("r")
+    parts = require_patient(
+        parsed_resources(raw, "Observation", COMPONENT_SCHEMA, carry=()).select(
+            o["id"].alias("observation_id"),
+            _ref(o["subject"]).alias("patient_id"),
+            _ref(o["encounter"]).alias("encounter_id"),
+            parse_instant(o["effectiveDateTime"]).alias("effective_datetime"),
+            o["component"].alias("component"),
+        )
+    ).select("*", F.posexplode("component").alias("_at", "_part"))
+    code, value = _code_and_value(F.col("_part"))
+    return parts.select("observation_id", (F.col("_at") + 1).alias("component_no"), "patient_id", "encounter_id",
+                        "effective_datetime", *code, *value)
+
+
 def flatten_procedures(raw: DataFrame) -> DataFrame:
     p = F.col("r")
     snomed = pick_coding(p["code"]["coding"], "snomed", fallback_first=True)

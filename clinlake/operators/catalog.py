@@ -12,8 +12,8 @@ PATIENT_COLUMN_COMMENTS = {
     "patient_id": "Key of the table: the id of the newest loaded Patient resource",
     "birth_date": "Date of birth as written in the resource; some hold a year only",
     "gender": "Administrative gender as written, in any case; may be missing",
-    "family_name": "Personal: surname of the official name, else of the first one",
-    "given_name": "Personal: first given name that belongs to family_name",
+    "family_name": "Personal: surname of the official name; empty without one",
+    "given_name": "Personal: all given names of the official name, joined by spaces; empty without one",
     "city": "Personal: town of the first address",
     "postal_code": "Personal: postal code of the first address",
     "mrn": "Personal: number under which the hospital files the patient",
@@ -53,6 +53,8 @@ def register_tables(spark: SparkSession, locations: dict[str, dict[str, str]], f
             if replace:
                 spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{table}`")
             spark.sql(f"CREATE TABLE IF NOT EXISTS `{layer}`.`{table}` USING {fmt} LOCATION '{path}'")
+            if any(column.isPartition for column in spark.catalog.listColumns(f"`{layer}`.`{table}`")):
+                spark.catalog.recoverPartitions(f"`{layer}`.`{table}`")
             rows.append((layer, table, path))
     return spark.createDataFrame(rows, "layer string, table_name string, location string")
 

@@ -1,8 +1,7 @@
 """The whole chain in one entry point: landed files -> raw -> typed -> patient and population tables.
 
 Layers communicate only through stored tables, so a run stopped at any
-layer is resumed with ``start_layer``: raw appends are restartable through
-the load's commit log, and typed and patient tables are overwritten whole.
+layer is resumed with ``start_layer``: raw appends are restartable, and typed and patient tables are overwritten whole.
 The raw layer is the landing raw table plus the rows this pipeline appended;
 the landing table is read in place, never copied.
 """
@@ -21,7 +20,8 @@ from clinlake.operators.catalog import LAYERS, PATIENT_COLUMN_COMMENTS, comment_
 from clinlake.plans.layers import AS_OF
 from clinlake.session import checkpoint_dir, ensure_utc
 from clinlake.sources import bundles
-from clinlake.sources.tables import RAW_SCHEMA, ensure_table, overwrite_table, read_bundle_files, read_raw, read_table, \
+from clinlake.sources.loads import LoadedTable
+from clinlake.sources.tables import RAW_SCHEMA, overwrite_table, read_bundle_files, read_raw, read_table, \
     source_path, table_path
 
 log = logging.getLogger(__name__)
@@ -39,8 +39,9 @@ class PipelineStopped(RuntimeError):
 
 
 def raw_layer(spark: SparkSession, source: str, warehouse: str) -> DataFrame:
-    appended = ensure_table(spark, table_path(warehouse, "bronze", "raw_appended"), RAW_SCHEMA)
-    return read_raw(spark, source).unionByName(appended.select(*RAW_SCHEMA.fieldNames()))
+    appended = LoadedTable(spark, table_path(warehouse, "bronze", "raw_appended")).read()
+    landed = read_raw(spark, source)
+    return landed if appended is None else landed.unionByName(appended.select(*RAW_SCHEMA.fieldNames()))
 
 
 def _log_checks(name: str, checks: DataFrame) -> list:
@@ -56,9 +57,7 @@ def refresh(spark: SparkSession, source: str, warehouse: str, start_layer: str =
     ensure_utc(spark)
     start = ORDER.index(start_layer)
     if start <= 0:
-        bundles.append_to_raw(spark, read_bundle_files(spark, source),
-                              table_path(warehouse, "bronze", "raw_appended"),
-                              table_path(warehouse, "bronze", "load_commits"), batch_time)
+        bundles.append_to_raw(spark, read_bundle_files(spark, source), table_path(warehouse, "bronze", "raw_appended"), batch_time)
     raw = raw_layer(spark, source, warehouse)
     _log_checks("raw columns", quality.required_columns(raw, "raw", quality.RAW_REQUIRED_COLUMNS))
     bronze_rows = _log_checks("raw", quality.bronze_checks(raw))
@@ -113,7 +112,7 @@ def register_lakehouse_tables(spark: SparkSession, source: str, warehouse: str |
     refresh(spark, source, warehouse)
     locations = {
         "bronze": {"raw_resources": source_path(source, "raw_resources"),
-                   "raw_appended": table_path(warehouse, "bronze", "raw_appended")},
+                   "raw_appended": table_path(warehouse, "bronze", "raw_appended/rows")},
         "silver": {name: table_path(warehouse, "silver", name) for name in SILVER_TABLES},
         "gold": {name: table_path(warehouse, "gold", name) for name in GOLD_TABLES},
     }

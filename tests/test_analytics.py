@@ -181,12 +181,9 @@ def test_merge_equals_rebuild_over_all_rows(spark, src):
 
 
 def test_merging_a_load_again_changes_nothing(spark, src, tmp_path):
-    first = ingest.merge_patient_updates(spark, src)
-    folder = str(tmp_path / "patients")
-    files = spark.read.parquet(first.inputFiles()[0].rsplit("/bucket=", 1)[0])
-    files.write.partitionBy("bucket").parquet(folder)
-    want = sorted(map(tuple, first.collect()), key=repr)
-    assert sorted(map(tuple, ingest.merge_patient_updates(spark, src, folder=folder).collect()), key=repr) == want
+    first, second = (sorted(map(tuple, ingest.merge_patient_updates(spark, src, folder=str(tmp_path)).collect()), key=repr)
+                     for _ in range(2))
+    assert first == second
 
 
 def test_facts_after_death(spark, src):

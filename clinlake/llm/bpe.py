@@ -15,6 +15,7 @@ import json
 import re
 import unicodedata
 from array import array
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from clinlake.llm.text import ChunkMemory, flat_bytes, per_slice
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 CHUNK = re.compile(f"[^{WHITE_SPACE}]+")
 REMEMBERED = 600_000
+LONG = 64  # symbols from which on merges are kept in a heap
 
 
 def byte_symbols() -> list[str]:
@@ -67,6 +69,8 @@ class ForcedBoundaryBpe:
         """Ids of a run of byte symbols: the merge of lowest rank is applied until none is left."""
         symbols = [*fragment[:-1], fragment[-1] + self.end] if ends_word else fragment
         ids = [self.ids[s] for s in symbols if s in self.ids]
+        if len(ids) > LONG:
+            return self._merge_long(ids)
         find, none = self.merges.get, (len(self.merges), 0)
         merges = [find(a << 32 | b, none) for a, b in zip(ids, ids[1:], strict=False)]
         while merges and (best := min(merges)) is not none:
@@ -79,6 +83,26 @@ class ForcedBoundaryBpe:
                 merges[at] = find(ids[at] << 32 | ids[at + 1], none)
         return ids
 
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same merges for a long run: a heap of them over a linked list, so that none needs a look at all others."""
+        merges, last = self.merges, len(ids)
+        before, after = list(range(-1, last - 1)), list(range(1, last + 1))
+        heap = [(merge[0], at) for at in range(last - 1) if (merge := merges.get(ids[at] << 32 | ids[at + 1]))]
+        heapify(heap)
+        while heap:
+            rank, at = heappop(heap)
+            right = after[at]
+            # Either side may have been merged since.
+            if ids[at] < 0 or right == last or (merge := merges.get(ids[at] << 32 | ids[right])) is None or merge[0] != rank:
+                continue
+            ids[at], ids[right], after[at] = merge[1], -1, after[right]
+            if after[at] < last:
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and after[left] < last and (merge := merges.get(ids[left] << 32 | ids[after[left]])):
+                    heappush(heap, (merge[0], left))
+        return [i for i in ids if i >= 0]
+
     def encode_word(self, word: str) -> array:
         """Ids of one word: cut where no token can join two bytes, encode the fragments, concatenate."""
         symbols = word if word.isascii() and word.isprintable() else "".join([self.symbols[b] for b in word.encode()])

@@ -21,13 +21,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from clinlake.llm.text import ALPHANUMERIC, WordBatch, gram_hashes, gram_starts, per_slice
+from clinlake.llm.text import ALPHANUMERIC, Shared, WordBatch, gram_hashes, gram_starts, per_slice
 
 BLOCK = 8  # items that share their greatest impacts
 RUN = 5  # words
@@ -146,7 +145,7 @@ class ItemIndex:
 class Matcher(NamedTuple):
     """Broadcast indexes and the limits for a match."""
 
-    indexes: Broadcast
+    indexes: Shared
     threshold: float
     overlap: float
 
@@ -172,7 +171,7 @@ def matchers(items: DataFrame, text_column: str = "text", item_column: str = "it
         found = {Item(r[0], r[1] or "", r[2] or "" if len(own) == 2 else "") for r in rows}
         usable = sorted((i for i in found if any(map(len, _words([i.question, i.answer])))), key=repr)
         indexes = [ItemIndex(usable[i:i + index_items]) for i in range(0, len(usable), index_items)]
-        yield Matcher(items.sparkSession.sparkContext.broadcast(indexes), threshold, overlap)
+        yield Matcher(Shared(items.sparkSession, indexes), threshold, overlap)
 
 
 def find_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinlake.llm.text import WordBatch, per_slice, slices
+from clinlake.llm.text import Shared, WordBatch, per_slice, slices
 
 GRAMS = (2, 3)  # bytes
 BITS = 16  # buckets per length, as a power of two
@@ -118,7 +118,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, id_column: str = "doc
     Equal scores go to the first language in order of name.
     """
     ids = docs.select(id_column, text_column).toDF("id", "text")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def predict(batch: pa.RecordBatch) -> pa.RecordBatch:
         model, texts = shared.value, batch.column("text")

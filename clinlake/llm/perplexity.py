@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinlake.llm.text import WORDS, WordBatch, gram_hashes, gram_starts, mix, per_slice, slices
+from clinlake.llm.text import WORDS, Shared, WordBatch, gram_hashes, gram_starts, mix, per_slice, slices
 from clinlake.llm.word_model import log_perplexities, text_keys
 from clinlake.session import checkpointed
 
@@ -185,7 +185,7 @@ def measure(docs: DataFrame, model: SpellingModel, id_column: str = "doc_id", te
     word that equal an earlier line) and ``n_repeat_words`` (words in three-word runs found at least twice).
     """
     rows = docs.select(id_column, language_column, text_column).toDF("id", "language", "text")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def count(part: pa.RecordBatch) -> pa.RecordBatch:
         texts = part.column("text")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinlake.llm.text import ALPHANUMERIC, WORDS, WordBatch, gram_hashes, gram_starts, per_slice, slices
+from clinlake.llm.text import ALPHANUMERIC, WORDS, Shared, WordBatch, gram_hashes, gram_starts, per_slice, slices
 
 BITS = 18
 SCALE = 10.0  # a text's shares sum to this for each n-gram length
@@ -122,7 +122,7 @@ def score_quality(docs: DataFrame, model: QualityModel, id_column: str = "doc_id
                   text_column: str = "text") -> DataFrame:
     """Id and ``score`` (0 to 1, higher is better) of every row; null and empty texts get the intercept's."""
     ids = docs.select(id_column, text_column).toDF("id", "text")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
@@ -134,7 +134,7 @@ def score_quality(docs: DataFrame, model: QualityModel, id_column: str = "doc_id
 
 def keep_good(docs: DataFrame, model: QualityModel, text_column: str = "text", threshold: float = 0.5) -> DataFrame:
     """The rows, with all their columns, whose text scores at least ``threshold``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.filter(pc.greater_equal(pa.array(shared.value.scores(batch.column(text_column))), threshold))

@@ -47,7 +47,7 @@ class Windows:
 
     def __init__(self, texts: pa.Array, size: int, seed: int):
         self.size, self.batch = size, WordBatch(texts)
-        self.words = self.batch.hashes()
+        self.words = self.batch.distinct_hashes()
         self.starts = gram_starts(self.batch.first, size)
         self.owner = np.repeat(np.arange(self.batch.n), np.maximum(self.batch.counts - (size - 1), 0))
         if not len(self.starts):
@@ -128,7 +128,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             [*KEY, "start", "anchor", "window"])
 
     windows = seeded.mapInArrow(per_slice(extend, "text"), "k1 long, k2 int, start int, anchor long, window long")
-    again = windows.groupBy("anchor", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    again = checkpointed(windows.groupBy("anchor", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     starts = windows.join(again, ["anchor", "window"]).groupBy(*KEY).agg(F.collect_set("start").alias("starts"))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:

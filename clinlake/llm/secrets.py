@@ -96,9 +96,24 @@ class Scanner:
 
     def pieces(self, text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[int, str]]:
         """Start and characters of what the known forms leave of each candidate, without the sign that joined them."""
+        joined: list[list[int]] = []
+        for start, _, end in found:
+            if joined and start <= joined[-1][1]:
+                joined[-1][1] = max(joined[-1][1], end)
+            else:
+                joined.append([start, end])
+        # Candidates and known spans are both in order, so each is passed once.
+        following = 0
         for m in CANDIDATE.finditer(text):
             at = m.start()
-            known = [(start, end) for start, _, end in found if start < m.end() and at < end]
+            while following < len(joined) and joined[following][1] <= at:
+                following += 1
+            known = []
+            while following < len(joined) and joined[following][0] < m.end():
+                known.append(joined[following])
+                if joined[following][1] > m.end():
+                    break  # the next candidate may touch it too
+                following += 1
             for start, end in [*known, (m.end(), m.end())]:
                 first = at + (at > m.start() and text[at:at + 1] in JOINTS)
                 last = start - (start < m.end() and text[start - 1:start] in JOINTS)

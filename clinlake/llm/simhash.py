@@ -132,15 +132,18 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
 
     Null ids come last.  Groups are told apart by their texts only, so ids may be missing or repeated.
     """
+    taken = {c.lower() for c in docs.columns}
+    own, group, row = (next(name + "_" * i for i in range(1, len(taken) + 2) if name + "_" * i not in taken)
+                       for name in ("fingerprint", "component", "row"))
     found = checkpointed(fingerprints(docs, id_column, text_column, size).toDF("id", "fingerprint"))
-    groups = _components(found).select(F.col("fingerprint").alias("_fingerprint"), F.col("component").alias("_component"))
+    groups = _components(found).select(F.col("fingerprint").alias(own), F.col("component").alias(group))
 
     def mark(batch: pa.RecordBatch) -> pa.RecordBatch:
         prints = [fingerprint(text, size) for text in batch.column(text_column).to_pylist()]
-        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(prints, pa.int64())], [*batch.schema.names, "_fingerprint"])
+        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(prints, pa.int64())], [*batch.schema.names, own])
 
-    schema = T.StructType([*docs.schema.fields, T.StructField("_fingerprint", T.LongType())])
-    rows = docs.mapInArrow(per_slice(mark, text_column), schema).join(groups, "_fingerprint")
+    schema = T.StructType([*docs.schema.fields, T.StructField(own, T.LongType())])
+    rows = docs.mapInArrow(per_slice(mark, text_column), schema).join(groups, own)
     order = F.struct(F.col(id_column).isNull(), F.col(id_column), F.xxhash64(text_column))
-    kept = rows.groupBy("_component").agg(F.min_by(F.struct(*docs.columns), order).alias("_row"))
-    return kept.select("_row.*")
+    kept = rows.groupBy(group).agg(F.min_by(F.struct(*docs.columns), order).alias(row))
+    return kept.select(f"{row}.*")

@@ -8,11 +8,14 @@ size first; only a single text longer than a slice makes a larger one.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 SLICE_BYTES = 2_000_000
@@ -75,11 +78,22 @@ class _Powers:
         return self.up[:n], self.down[:n]
 
 
+_PLACE_KEYS = mix(np.arange(1, (1 << 12) + 1, dtype=np.uint64) * _MIX + _BASE)
+
+
+def place_keys(n: int) -> np.ndarray:
+    """``n`` unrelated numbers, one for each place in a word."""
+    return _PLACE_KEYS[:n] if n <= len(_PLACE_KEYS) else mix(np.arange(1, n + 1, dtype=np.uint64) * _MIX + _BASE)
+
+
 BYTE_POWERS, WORD_POWERS = _Powers(int(_BASE)), _Powers(0xC2B2AE3D27D4EB4F)
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: _Powers) -> np.ndarray:
-    """Order-sensitive 64-bit hash of ``values[start:end]`` for each span."""
+    """Order-sensitive 64-bit hash of ``values[start:end]`` for each span.
+
+    Spans may overlap.  Two long spans of a regular pattern, from about a thousand values on, can share a hash.
+    """
     up, down = powers.get(len(values) + 1)
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[:len(values)], out=total[1:])
@@ -120,11 +134,31 @@ class WordBatch:
         """64-bit hash of each word."""
         return span_hashes(_BYTE[self.bytes], self.start, self.end, BYTE_POWERS)
 
+    def distinct_hashes(self) -> np.ndarray:
+        """64-bit hash of each word that no pattern of letters makes collide, however long the word is."""
+        if not len(self.start):
+            return np.zeros(0, np.uint64)
+        size = self.end - self.start
+        first = np.cumsum(size) - size
+        place = np.arange(first[-1] + size[-1])
+        letters = self.bytes[place + np.repeat(self.start - first, size)]
+        values = _BYTE[letters] * place_keys(int(size.max()))[place - np.repeat(first, size)]
+        return mix(np.add.reduceat(values, first) + size.astype(np.uint64))
+
     def owner(self) -> np.ndarray:
         """Index of the text that each word belongs to."""
         return np.repeat(np.arange(self.n), self.counts)
 
 
+def same_bytes(a: np.ndarray, a_starts: np.ndarray, b: np.ndarray, b_starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether ``a`` and ``b`` hold the same bytes from each pair of starts on."""
+    upto = np.concatenate([[0], np.cumsum(sizes)])
+    place = np.arange(upto[-1])
+    differ = a[place + np.repeat(a_starts - upto[:-1], sizes)] != b[place + np.repeat(b_starts - upto[:-1], sizes)]
+    at = np.flatnonzero(differ)
+    return np.searchsorted(at, upto[1:]) == np.searchsorted(at, upto[:-1])
+
+
 class ChunkMemory:
     """Encodes texts chunk by chunk and remembers what each distinct chunk gave.
 
@@ -134,21 +168,21 @@ class ChunkMemory:
 
     ``learn`` encodes new chunks: it returns their ids in one array, and where each chunk's ids begin and how many
     there are.  The memory is a table with one place for each value of a hash's lowest bits; a newer chunk
-    replaces an older one at its place.
+    replaces an older one at its place.  The hash only says where to look: ids are used again for the same bytes alone.
     """
 
     PLACES = 1 << 22
     MOST_IDS = 1 << 24
+    MOST_BYTES = 1 << 26
 
     def __init__(self, learn: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray]], split_signs: bool = False):
         self.learn, self.split_signs = learn, split_signs
         self._forget()
 
     def _forget(self) -> None:
-        # The empty chunk has hash 0 and no ids.
-        self.keys = np.zeros(self.PLACES, np.uint64)
-        self.begin, self.size = np.zeros((2, self.PLACES), np.int32)
-        self.ids = np.zeros(0, np.uint32)
+        self.length = np.full(self.PLACES, -1, np.int32)
+        self.at, self.begin, self.size = np.zeros((3, self.PLACES), np.int32)
+        self.ids, self.chunks = np.zeros(0, np.uint32), np.zeros(0, np.uint8)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text's ids; null texts have none."""
@@ -163,21 +197,35 @@ class ChunkMemory:
             first = np.searchsorted(ends, batch.offsets, "right")
         ends = np.insert(ends, first[1:], batch.offsets[1:])
         starts = np.concatenate([[0], ends[:-1]])
-        hashes = span_hashes(_BYTE[batch.bytes], starts, ends, BYTE_POWERS)
-        if len(self.ids) > self.MOST_IDS:
+        hashes, length = span_hashes(_BYTE[batch.bytes], starts, ends, BYTE_POWERS), ends - starts
+        if len(self.ids) > self.MOST_IDS or len(self.chunks) > self.MOST_BYTES:
             self._forget()
         place = (hashes & np.uint64(self.PLACES - 1)).astype(np.int64)
         begin, size = self.begin[place].astype(np.int64), self.size[place].astype(np.int64)
-        new = np.flatnonzero(self.keys[place] != hashes)
+        known = self.length[place] == length
+        alike = np.flatnonzero(known)
+        known[alike] = same_bytes(batch.bytes, starts[alike], self.chunks, self.at[place[alike]].astype(np.int64), length[alike])
+        new = np.flatnonzero(~known)
         if len(new):
             distinct, index, which = np.unique(hashes[new], return_index=True, return_inverse=True)
             data, index = batch.bytes.tobytes(), new[index]
-            ids, at, n = self.learn([data[a:b] for a, b in zip(starts[index].tolist(), ends[index].tolist(), strict=True)])
+            chosen = index[which]
+            same = length[new] == length[chosen]
+            same[same] = same_bytes(batch.bytes, starts[new[same]], batch.bytes, starts[chosen[same]], length[new[same]])
+            # Different chunks with one hash: the first is remembered, the others are encoded each time.
+            others = new[~same]
+            order = np.concatenate([index, others])
+            chunks = [data[a:b] for a, b in zip(starts[order].tolist(), ends[order].tolist(), strict=True)]
+            ids, at, n = self.learn(chunks)
             at = at + len(self.ids)
             begin[new], size[new] = at[which], n[which]
+            begin[others], size[others] = at[len(index):], n[len(index):]
             self.ids = np.concatenate([self.ids, ids])
             place = (distinct & np.uint64(self.PLACES - 1)).astype(np.int64)
-            self.keys[place], self.begin[place], self.size[place] = distinct, at, n
+            text_at = len(self.chunks) + np.cumsum(length[index]) - length[index]
+            self.length[place], self.at[place] = length[index], text_at
+            self.begin[place], self.size[place] = at[:len(index)], n[:len(index)]
+            self.chunks = np.concatenate([self.chunks, np.frombuffer(b"".join(chunks[:len(index)]), np.uint8)])
         upto = np.concatenate([[0], np.cumsum(size)])
         return self.ids[np.repeat(begin - upto[:-1], size) + np.arange(upto[-1])], upto[first + np.arange(batch.n + 1)]
 
@@ -216,6 +264,17 @@ def per_slice(work: Callable[[pa.RecordBatch], pa.RecordBatch], column: str) ->
     return run
 
 
+class Shared:
+    """A model on its way to all tasks; its classes travel with it, so executors need no copy of this library."""
+
+    def __init__(self, spark: SparkSession, value: object):
+        self.packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    @cached_property
+    def value(self) -> object:
+        return pickle.loads(self.packed.value)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``<folder>/<name>.parquet`` of a corpus."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

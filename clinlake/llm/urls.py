@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.llm.text import Shared
+
 BUCKETS = 1 << 16
 GRAMS = (3, 4, 5)
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -125,7 +127,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], model: UrlModel, id_colu
 
     ``rules`` maps a rule to ``allow`` or ``block``.  Null URLs have an empty host and path.
     """
-    shared = pages.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(pages.sparkSession, model)
 
     @F.pandas_udf("double")
     def score(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:

@@ -108,3 +108,10 @@ def test_repeats_equal_all_windows(spark):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(none).collect() == [] and remove_repeats(none).collect() == []
+
+
+def test_one_row_of_each_group_stays_whatever_the_columns_are_called(spark):
+    names = ["doc_id", "text", "_fingerprint", "Fingerprint_", "component_", "_row", "row_"]
+    rows = [(1, "a b c d", *"vwxyz"), (2, "a b c d", *"vwxyz"), (None, "", *"vwxyz"), (3, None, *"vwxyz"), (4, "e f g h i", *"vwxyz")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, names))
+    assert kept.columns == names and sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]

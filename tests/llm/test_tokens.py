@@ -1,6 +1,7 @@
 """Encoders equal the tokenizers library; token files give back every id."""
 
 import os
+import time
 import zlib
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 from samples import SCHEMA, documents
 
-from clinlake.llm.bpe import decode_tokens, encode_texts
+from clinlake.llm.bpe import ForcedBoundaryBpe, decode_tokens, encode_texts
 from clinlake.llm.queries import vocabulary
 from clinlake.llm.text import ChunkMemory
 from clinlake.llm.token_files import ChunkedTokenizer, Codes, pack, read_token_files, write_token_files
@@ -73,3 +74,32 @@ def test_any_token_is_read_alone(size):
     assert [codes[i] for i in range(0, size, 7)] == ids[::7].tolist()
     for start, end in ((0, size), (size // 3, size // 2), (size, size)):
         assert codes.range(start, end).tolist() == ids[start:end].tolist()
+
+
+def colliding_words(length: int) -> tuple[str, str]:
+    """Two words, made up for the test, that any polynomial hash modulo 2**64 takes for the same."""
+    bits = [i.bit_count() % 2 for i in range(length)]
+    return "".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_with_equal_hashes_get_their_own_ids(name):
+    one, other = colliding_words(2048)
+    library = _library(name)
+    encoder = ForcedBoundaryBpe(vocabulary(name)).memory if name.startswith("word") else ChunkedTokenizer(vocabulary(name))
+    for texts in ([f"x {one} y", f"x {other} y"], [f"x {other} y {one}"], [f"x {one} y {other}"]):
+        ids, bounds = encoder.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)] == [
+            library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_long_words_take_seconds_and_equal_the_library():
+    rnd, library, encoder = np.random.default_rng(3), _library("word_bpe_49k.json"), ForcedBoundaryBpe(vocabulary("word_bpe_49k.json"))
+    for size in (65, 300, 5000, 300_000):
+        word = "".join(rnd.choice(list("etaoinshrdlu"), size))
+        began = time.process_time()
+        got = np.frombuffer(encoder.encode(word), "<u4").tolist()
+        assert time.process_time() - began < 30
+        if size <= 5000:
+            assert got == library.encode(word, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.encode("a" * 1000), "<u4").tolist() == library.encode("a" * 1000, add_special_tokens=False).ids

@@ -30,6 +30,7 @@ from clinlake.llm.text import ALPHANUMERIC, Shared, WordBatch, gram_hashes, gram
 
 BLOCK = 8  # items that share their greatest impacts
 RUN = 5  # words
+MOST_POSTINGS = 1 << 21  # added up at a time
 
 
 class Item(NamedTuple):
@@ -83,8 +84,18 @@ def _words(texts: list[str]) -> list[np.ndarray]:
     return [words[a:b] for a, b in zip(batch.first, batch.first[1:], strict=False)]
 
 
+def _places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places ``start`` to ``start + size`` of each pair, one after another."""
+    upto = np.cumsum(sizes)
+    return np.repeat(starts - upto + sizes, sizes) + np.arange(upto[-1] if len(upto) else 0)
+
+
 class ItemIndex:
-    """Inverted index of a bounded number of items."""
+    """Inverted index of a bounded number of items.
+
+    Each term has a list of the items that hold it with its impact on them, and a shorter one of their blocks with
+    the greatest impact in each.  The lists take 20 bytes at most for each different word of an item.
+    """
 
     def __init__(self, items: list[Item], k1: float = 1.2, b: float = 0.75):
         questions, answers = _words([i.question for i in items]), _words([i.answer for i in items])
@@ -100,10 +111,14 @@ class ItemIndex:
         rarity = np.log(1 + (len(items) - found + 0.5) / (found + 0.5))
         impact = rarity[where] * n * (k1 + 1) / (n + k1 * (1 - b + b * lengths[item] / lengths.mean()))
         share = (impact / np.bincount(item, impact)[item]).astype(np.float32)
-        blocks = -(-len(items) // BLOCK)
-        self.impacts = np.zeros((len(self.terms), blocks * BLOCK), np.float32)
-        self.impacts[where, item] = share
-        self.greatest = self.impacts.reshape(len(self.terms), blocks, BLOCK).max(axis=2)
+        order = np.argsort(where, kind="stable")
+        self.items, self.shares = item[order].astype(np.int32), share[order]
+        self.starts = np.searchsorted(where[order], np.arange(len(self.terms) + 1))
+        self.n_blocks = -(-len(items) // BLOCK)
+        lists, first = np.unique(where[order] * self.n_blocks + self.items // BLOCK, return_index=True)
+        self.blocks = (lists % self.n_blocks).astype(np.int32)
+        self.greatest = np.maximum.reduceat(self.shares, first)
+        self.block_starts = np.searchsorted(lists, np.arange(len(self.terms) + 1) * self.n_blocks)
         self.questions, self.answers = [Part.of(q) for q in questions], [Part.of(a) for a in answers]
 
     def search(self, texts: pa.Array, threshold: float, overlap: float) -> list[tuple[int, int]]:
@@ -122,22 +137,39 @@ class ItemIndex:
         step, terms = np.divmod(np.unique(step * len(self.terms) + at[known]), len(self.terms))
         if not len(terms):
             return []
-        present, first = np.unique(step, return_index=True)
-        most = np.zeros((len(start) + 1, self.greatest.shape[1]), np.float32)
-        most[present] = np.add.reduceat(self.greatest[terms], first, axis=0)
+        most = self._bounds(step, terms, len(start))
         last = np.append(text[1:] != text[:-1], True)
-        most[:-1] += np.where(last[:, None], 0, most[1:])
+        most[:-1] += np.where(last[:-1, None], 0, most[1:])
+        alive = most >= threshold - 1e-6  # sums of the same numbers can differ in their last digits
         bounds, found = np.searchsorted(step, np.arange(len(start) + 2)), set()
-        for p, block in zip(*np.nonzero(most[:-1] >= threshold), strict=True):
+        for p in np.flatnonzero(alive.any(axis=1)):
             ends = p + 1 if last[p] else p + 2
-            own = slice(block * BLOCK, (block + 1) * BLOCK)
-            scores = self.impacts[np.unique(terms[bounds[p]:bounds[ends]]), own].sum(axis=0)
+            scores = self._scores(np.unique(terms[bounds[p]:bounds[ends]]), alive[p])
             end = start[ends] if ends < len(start) and text[ends] == text[p] else batch.first[text[p] + 1]
-            for item in np.flatnonzero(scores >= threshold) + own.start:
+            for item in np.flatnonzero(scores >= threshold):
                 if (text[p], item) not in found and self._verified(words[start[p]:end], item, overlap):
                     found.add((int(text[p]), int(item)))
         return sorted(found)
 
+    def _bounds(self, step: np.ndarray, terms: np.ndarray, steps: int) -> np.ndarray:
+        """What the terms of each step can add to the score of an item, for each block; ``step`` is sorted."""
+        most = np.zeros(steps * self.n_blocks)
+        sizes = self.block_starts[terms + 1] - self.block_starts[terms]
+        upto = np.cumsum(sizes)
+        cuts = np.unique(np.append(np.searchsorted(upto, np.arange(0, upto[-1], MOST_POSTINGS)), len(terms)))
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            at = _places(self.block_starts[terms[a:b]], sizes[a:b])
+            low = step[a] * self.n_blocks
+            sums = np.bincount(np.repeat(step[a:b] * self.n_blocks - low, sizes[a:b]) + self.blocks[at], self.greatest[at])
+            most[low:low + len(sums)] += sums
+        return most.reshape(steps, self.n_blocks)
+
+    def _scores(self, terms: np.ndarray, alive: np.ndarray) -> np.ndarray:
+        """The score of each item of the blocks ``alive`` by these terms; 0 for all others."""
+        at = _places(self.starts[terms], self.starts[terms + 1] - self.starts[terms])
+        at = at[alive[self.items[at] // BLOCK]]
+        return np.bincount(self.items[at], self.shares[at], len(self.ids))
+
     def _verified(self, passage: np.ndarray, item: int, overlap: float) -> bool:
         return all(parts[item].is_in(passage, overlap) for parts in (self.questions, self.answers))
 
@@ -157,15 +189,18 @@ class Matcher(NamedTuple):
 
 
 def matchers(items: DataFrame, text_column: str = "text", item_column: str = "item_id", threshold: float = 0.7,
-             overlap: float = 0.8, index_items: int = 512, pass_items: int = 16_384) -> Iterator[Matcher]:
-    """Indexes of a benchmark, about ``pass_items`` items at a time: a larger one takes more passes over the documents.
+             overlap: float = 0.8, index_items: int = 512, pass_bytes: int = 8_000_000) -> Iterator[Matcher]:
+    """Indexes of a benchmark, about ``pass_bytes`` of its texts at a time: a larger one takes more passes over the documents.
+
+    What a pass sends to the tasks is therefore bounded, whatever the number of items or their length.
 
-    ``items`` has an id and either ``question`` and ``answer``, or one text.  Items without a word are left out.  ``threshold`` is the share of an item's own score that a passage must reach,
-    ``overlap`` the share of the word runs of the text, or of question and answer each, that it must hold.
+    ``items`` has an id and either ``question`` and ``answer``, or one text.  Items without a word are left out.
+    ``threshold`` is the share of an item's own score that a passage must reach, ``overlap`` the share of the word runs of the text, or of question and answer each, that it must hold.
     """
     own = ["question", "answer"] if {"question", "answer"} <= set(items.columns) else [text_column]
     parts = items.select(F.col(item_column).alias("item"), *own)
-    passes = max(1, -(-parts.count() // pass_items))
+    size = parts.agg(F.sum(sum(F.coalesce(F.octet_length(c), F.lit(0)) for c in own))).first()[0] or 0
+    passes = max(1, -(-size // pass_bytes))
     for number in range(passes):
         rows = parts.where(F.pmod(F.xxhash64("item", *own), F.lit(passes)) == number).collect()
         found = {Item(r[0], r[1] or "", r[2] or "" if len(own) == 2 else "") for r in rows}

@@ -130,20 +130,16 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
                          size: int = SHINGLE) -> DataFrame:
     """One row of each group of near-duplicates, with all its columns: the one with the smallest id.
 
-    Null ids come last.  Groups are told apart by their texts only, so ids may be missing or repeated.
+    Null ids come last.  Groups are told apart by their texts only, so ids may be missing or repeated.  The rows
+    that stay are chosen by checksums; texts are moved once, to meet those.
     """
     taken = {c.lower() for c in docs.columns}
-    own, group, row = (next(name + "_" * i for i in range(1, len(taken) + 2) if name + "_" * i not in taken)
-                       for name in ("fingerprint", "component", "row"))
-    found = checkpointed(fingerprints(docs, id_column, text_column, size).toDF("id", "fingerprint"))
-    groups = _components(found).select(F.col("fingerprint").alias(own), F.col("component").alias(group))
-
-    def mark(batch: pa.RecordBatch) -> pa.RecordBatch:
-        prints = [fingerprint(text, size) for text in batch.column(text_column).to_pylist()]
-        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(prints, pa.int64())], [*batch.schema.names, own])
-
-    schema = T.StructType([*docs.schema.fields, T.StructField(own, T.LongType())])
-    rows = docs.mapInArrow(per_slice(mark, text_column), schema).join(groups, own)
-    order = F.struct(F.col(id_column).isNull(), F.col(id_column), F.xxhash64(text_column))
-    kept = rows.groupBy(group).agg(F.min_by(F.struct(*docs.columns), order).alias(row))
+    key, row = (next(name + "_" * i for i in range(1, len(taken) + 2) if name + "_" * i not in taken) for name in ("key", "row"))
+    name = F.col(id_column).cast("string")
+    # The length of the id, or -1 without one, tells where the text begins.
+    checksum = F.sha2(F.concat_ws(":", F.coalesce(F.octet_length(name), F.lit(-1)), name, text_column), 256)
+    order = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), checksum.alias("key"))
+    found = fingerprints(docs.select(order.alias("id"), F.col(text_column).alias("text")), "id", "text", size)
+    winners = _components(found).select(F.col("component_id.key").alias(key)).distinct()
+    kept = docs.withColumn(key, checksum).join(winners, key).groupBy(key).agg(F.first(F.struct(*docs.columns)).alias(row))
     return kept.select(f"{row}.*")

@@ -11,12 +11,14 @@ import json
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinlake.functions.fhir import UUID_PREFIX, json_object_ok, single_object, with_wrapped
+from clinlake.functions.fhir import UUID_PREFIX, json_object_ok, materialise, single_object, with_wrapped
 from clinlake.operators.bronze import dedupe_latest
 from clinlake.operators.ordered import sequence_within
+from clinlake.operators.silver import latest_version_key
+from clinlake.session import checkpointed
 
 MOST_FIELDS = 100_000  # remembered in a task before they are handed on
 JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
@@ -38,6 +40,53 @@ def fields_of(document: dict) -> set[tuple[str, str]]:
     return found
 
 
+def _number(text: str) -> dict:
+    """The digits and the exponent of a JSON number, equal for equal values however they are written."""
+    mantissa, _, exponent = text.lower().partition("e")
+    whole, _, fraction = mantissa.lstrip("-").partition(".")
+    digits = (whole + fraction).lstrip("0")
+    short = digits.rstrip("0")
+    return {"": [text.startswith("-"), short, int(exponent or 0) - len(fraction) + len(digits) - len(short)] if short else 0}
+
+
+def content_hash(text: str) -> str:
+    """Equal for documents that say the same: key order, white space, escapes and the form of numbers don't matter."""
+    document = json.loads(text, parse_int=_number, parse_float=_number)
+    return hashlib.sha256(json.dumps(document, sort_keys=True).encode()).hexdigest()
+
+
+def load_changes(raw: DataFrame) -> DataFrame:
+    """Per batch and resource type, how many resources are new, changed, unchanged or merely repeated.
+
+    Batches follow each other in the order of their ids.  Within one, the newest copy of a resource counts, and is compared
+    with the copy of the last batch before that has one; further copies are ``repeated``.  ``unusable`` rows do not parse
+    or have no id.
+    """
+    key = ["resource_type", "resource_id"]
+    usable = json_object_ok("raw_json") & F.coalesce(F.col("resource_id") != "", F.lit(False))
+    rows = checkpointed(materialise(raw, "usable", F.coalesce(usable, F.lit(False))))
+    newest = rows.where("usable").groupBy("batch_id", *key).agg(F.max_by("raw_json", latest_version_key()).alias("raw_json"))
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = pa.array([content_hash(text) for text in batch.column("raw_json").to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], hashes], ["batch_id", *key, "content"])
+
+    copies = newest.mapInArrow(hashed, "batch_id string, resource_type string, resource_id string, content string")
+    earlier = Window.partitionBy(*key).orderBy("batch_id")  # one row per batch
+    before = F.lag("content").over(earlier)
+    compared = copies.select("batch_id", "resource_type", F.when(before.isNull(), "new").when(
+        before == F.col("content"), "unchanged").otherwise("changed").alias("state"))
+    states = ("new", "changed", "unchanged")
+    counted = compared.groupBy("batch_id", "resource_type").agg(*[F.count_if(F.col("state") == s).alias(s) for s in states])
+    totals = rows.groupBy("batch_id", "resource_type").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_if(~F.col("usable")).alias("unusable"))
+    names = ("row_count", "unusable", *states)
+    both = totals.unionByName(counted, allowMissingColumns=True).groupBy("batch_id", "resource_type").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names])
+    return both.withColumn("repeated", F.expr("row_count - unusable - new - changed - unchanged"))
+
+
 def field_inventory(raw: DataFrame) -> DataFrame:
     """Every (resource_type, path, json_type) of the documents that parse, with the number of documents and their batches."""
 

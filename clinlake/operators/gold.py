@@ -324,11 +324,15 @@ POPULATION_FLAGS = {"readmitted": "readmitted_30d", "diabetic": "is_diabetic", "
                     "hypertensive": "is_hypertensive", "ckd": "has_ckd", "dialysis": "has_dialysis"}
 
 
+def age_band(age: Column) -> Column:
+    """Ten years as text, such as ``40-49``; ``90+`` from 90 on, ``unknown`` without an age."""
+    decade = F.floor(age / 10) * 10
+    return F.when(age >= 90, "90+").when(age >= 0, F.concat_ws("-", decade, decade + 9)).otherwise("unknown")
+
+
 def population_health(features: DataFrame) -> DataFrame:
     """Patients by ten-year age band and gender, their share of all, and how many were readmitted or are at risk."""
-    decade = F.floor(F.col("age") / 10) * 10
-    band = (F.when(F.col("age") >= 90, "90+").when(F.col("age") >= 0, F.concat_ws("-", decade, decade + 9)).otherwise("unknown"))
     total = features.select(F.count(F.lit(1))).scalar()
-    return features.groupBy(band.alias("age_band"), F.coalesce(F.lower("gender"), F.lit("unknown")).alias("gender")).agg(
+    return features.groupBy(age_band(F.col("age")).alias("age_band"), F.coalesce(F.lower("gender"), F.lit("unknown")).alias("gender")).agg(
         F.count(F.lit(1)).alias("patients"), *[_count_where(F.col(flag)).alias(name) for name, flag in POPULATION_FLAGS.items()]
     ).select("age_band", "gender", "patients", (F.col("patients") / total).alias("patient_share"), *POPULATION_FLAGS)

@@ -91,3 +91,17 @@ def top_scores(scores: DataFrame, n: int = 10) -> DataFrame:
     order = [F.desc(SCORE), F.asc("patient_id")]
     top = scores.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "patient_id", SCORE)
+
+
+def performance_by_group(scores: DataFrame, attributes: list[str]) -> DataFrame:
+    """How well the predictions hold for each value of each attribute; null counts as ``unknown``.
+
+    Rates are fractions: null where a group has nobody to take them from.
+    """
+    long = scores.select(SCORE, PRED, ACTUAL, F.inline(F.array(*[
+        F.struct(F.lit(a).alias("attribute"), F.coalesce(a, F.lit("unknown")).alias("value")) for a in attributes])))
+    predicted, actual = F.col(PRED).cast("double"), F.col(ACTUAL)
+    return long.groupBy("attribute", "value").agg(
+        F.count(F.lit(1)).alias("patients"), F.avg(SCORE).alias("mean_score"), F.avg(actual).alias("actual_rate"),
+        F.avg(predicted).alias("predicted_rate"), F.avg(F.when(actual == 1, predicted)).alias("recall"),
+        F.avg(F.when(actual == 0, predicted)).alias("false_positive_rate"))

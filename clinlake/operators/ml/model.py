@@ -63,6 +63,15 @@ def assemble(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=prep.FEATURES, outputCol="features", handleInvalid="keep").transform(cast)
 
 
+def boosted_trees(params: BoostParams) -> GBTClassifier:
+    """The untrained classifier; it reads the columns ``features``, ``label_d`` and ``weight``."""
+    return GBTClassifier(
+        featuresCol="features", labelCol="label_d", weightCol="weight", maxIter=params.rounds,
+        maxDepth=params.depth, stepSize=params.learning_rate, subsamplingRate=params.row_sample,
+        featureSubsetStrategy=str(params.feature_sample), seed=params.seed, checkpointInterval=10,
+    )
+
+
 def fit(features: DataFrame, path: str, params: BoostParams = BoostParams(), run_name: str | None = None) -> FittedModel:
     """Fit on the train side of the stratified split, evaluate on test, store everything under ``path``."""
     spark = features.sparkSession
@@ -87,12 +96,7 @@ def fit(features: DataFrame, path: str, params: BoostParams = BoostParams(), run
     sizes = {r["split"]: (r["rows"], r["rate"]) for r in assembled.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"), F.avg("label").alias("rate")).collect()}
     log.info("split sizes and readmission rates: %s", sizes)
-    gbt = GBTClassifier(
-        featuresCol="features", labelCol="label_d", weightCol="weight", maxIter=params.rounds,
-        maxDepth=params.depth, stepSize=params.learning_rate, subsamplingRate=params.row_sample,
-        featureSubsetStrategy=str(params.feature_sample), seed=params.seed, checkpointInterval=10,
-    )
-    model = gbt.fit(train)
+    model = boosted_trees(params).fit(train)
     model.write().overwrite().save(f"{path}/gbt")
     fitted = FittedModel(path, GBTClassificationModel.load(f"{path}/gbt"), genders, medians)
     scored = score(fitted, features, split)

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.functions.clinical import sha256_hex
@@ -90,3 +90,42 @@ def shared_demographics(summary: DataFrame) -> DataFrame:
         match = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
         rows = rows.join(sizes, match).drop(*[f"_{k}" for k in keys])
     return rows.select("patient_id", "same_demographics", "same_birth_year")
+
+
+# What each level of a release tells of a patient, from fine to coarse.
+RELEASE_LEVELS = (
+    ("year", "gender", "country", "race", "ethnicity"),
+    ("decade", "gender", "country", "race", "ethnicity"),
+    ("decade", "gender", "country"),
+    ("decade", "gender"),
+)
+
+
+def k_anonymous_levels(people: DataFrame, k: int) -> DataFrame:
+    """The number of patients with each finest description, and the first level at which they can be released, or null.
+
+    At each level, those are released whose description at least ``k`` of the patients left share.  Coarser descriptions
+    follow from the finest, so only that table of counts is worked on, not the patients.
+    """
+    groups = people.groupBy(*RELEASE_LEVELS[0]).agg(F.count(F.lit(1)).alias("patients")).withColumns({
+        "decade": F.concat(F.substring("year", 1, 3), F.lit("0s")), "level": F.lit(None).cast("int")})
+    for level, keys in enumerate(RELEASE_LEVELS, 1):
+        left = F.sum(F.when(F.col("level").isNull(), F.col("patients"))).over(Window.partitionBy(*keys))
+        groups = groups.withColumn("level", F.coalesce("level", F.when(left >= k, level)))
+    return groups
+
+
+def k_anonymous_release(people: DataFrame, levels: DataFrame) -> DataFrame:
+    """``people`` who can be released, each described as their level in ``levels`` allows; the others are withheld.
+
+    ``people`` has ``year``, ``gender``, ``country``, ``race`` and ``ethnicity`` besides the columns to release as they are.
+    """
+    finest = RELEASE_LEVELS[0]
+    released = levels.where(F.col("level").isNotNull()).select(*[F.col(c).alias(f"_{c}") for c in finest], "decade", "level")
+    rows = people.join(released, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in finest]))
+
+    def told(column: str) -> Column:
+        return F.when(F.col("level").isin([n for n, keys in enumerate(RELEASE_LEVELS, 1) if column in keys]), F.col(column))
+
+    return rows.select("level", F.coalesce(told("year"), told("decade")).alias("born"), *[told(c).alias(c) for c in finest[1:]],
+                       *[c for c in people.columns if c not in finest])

@@ -11,10 +11,13 @@ VISIT = ["patient_id", "encounter_id"]
 FACTS = ("condition", "medication", "procedure", "observation")
 
 
-def visits(encounters: DataFrame) -> DataFrame:
-    """The newest row of each visit; those without an encounter id cannot be told apart and are left out."""
-    rank = F.struct(F.try_to_timestamp("ingestion_timestamp"), "end_datetime", "start_datetime", "class_code")
-    newest = F.max_by(F.struct("class_code", "start_datetime", "end_datetime"), rank)
+def visits(encounters: DataFrame, *more: str) -> DataFrame:
+    """The newest row of each visit; those without an encounter id cannot be told apart and are left out.
+
+    ``more`` columns are taken from the same row; of rows that tie, the one with the greatest values.
+    """
+    rank = F.struct(F.try_to_timestamp("ingestion_timestamp"), "end_datetime", "start_datetime", "class_code", *more)
+    newest = F.max_by(F.struct("class_code", "start_datetime", "end_datetime", *more), rank)
     return encounters.where("encounter_id <> ''").groupBy(*VISIT).agg(newest.alias("_v")).select(*VISIT, "_v.*")
 
 

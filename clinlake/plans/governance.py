@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from clinlake.operators import audit, privacy
 from clinlake.operators.quality import FORBIDDEN_GOLD_COLUMNS
 from clinlake.plans.layers import AS_OF, SUMMARY_SHARED, Silver, features_of
-from clinlake.session import ensure_utc
-from clinlake.sources.tables import append_table, ensure_table, overwrite_table, read_source
+from clinlake.plans.refresh import fresh_warehouse
+from clinlake.session import checkpointed, ensure_utc
+from clinlake.sources.tables import append_table, ensure_table, overwrite_table, read_source, read_table
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +51,21 @@ def masked_feature_export(spark: SparkSession, source: str, warehouse: str | Non
     return export.select(*EXPORT_COLUMNS)
 
 
+def k_anonymous_release(spark: SparkSession, source: str, k: int = 5, warehouse: str | None = None) -> DataFrame:
+    """Patient features for research, in which at least ``k`` patients share every description; logs how many are withheld."""
+    s = Silver(spark, source, shared=(*SUMMARY_SHARED, "patient"))
+    born = s.patient.select("patient_id", F.substring("birth_date", 1, 4).alias("year"), "race", "ethnicity")
+    people = checkpointed(features_of(s).join(born, "patient_id").withColumn("gender", F.lower("gender")).drop(
+        "patient_id", "age", "is_elderly"))
+    levels = checkpointed(privacy.k_anonymous_levels(people, k))
+    log.info("patients by level of release, None being withheld: %s",
+             {r["level"]: r["patients"] for r in levels.groupBy("level").agg(F.sum("patients").alias("patients")).collect()})
+    release = privacy.k_anonymous_release(people, levels)
+    warehouse = warehouse or fresh_warehouse(spark, "release")
+    overwrite_table(release, warehouse, "gold", "k_anonymous_release")
+    return read_table(spark, warehouse, "gold", "k_anonymous_release")
+
+
 def audit_log(spark: SparkSession, source: str) -> DataFrame:
     ensure_utc(spark)
     return audit.audit_events(read_source(spark, source, "access_requests"))

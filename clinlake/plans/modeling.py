@@ -15,9 +15,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.operators.ml import explain, metrics, model, prep
+from clinlake.operators.gold import age_band
+from clinlake.operators.discharges import discharge_features
+from clinlake.operators.ml import discharge_model, explain, metrics, model, prep
 from clinlake.plans.layers import SUMMARY_SHARED, Silver, features_of
-from clinlake.session import checkpoint_dir
+from clinlake.session import checkpoint_dir, checkpointed
 from clinlake.sources.tables import append_table, overwrite_table
 
 log = logging.getLogger(__name__)
@@ -97,6 +99,30 @@ def score_readmission(spark: SparkSession, source: str, warehouse: str | None =
     return scores
 
 
+def model_performance_by_group(spark: SparkSession, source: str) -> DataFrame:
+    """Whether the model works equally well for patients of every gender, age, origin and country."""
+    s = Silver(spark, source, shared=(*SUMMARY_SHARED, "patient"))
+    fitted = fitted_model(spark, source)
+    feats = checkpointed(features_of(s))
+    people = feats.select("patient_id", F.lower("gender").alias("gender"), age_band(F.col("age")).alias("age_band"), "country").join(
+        s.patient.select("patient_id", "race", "ethnicity"), "patient_id")
+    scores = model.score(fitted, feats, model.load_split(spark, fitted.path))
+    return metrics.performance_by_group(scores.join(people, "patient_id"), ["gender", "age_band", "race", "ethnicity", "country"])
+
+
+def score_discharges(spark: SparkSession, source: str, warehouse: str | None = None, params: model.BoostParams = PARAMS) -> DataFrame:
+    """Risk of readmission for the newest discharges, by a model trained on earlier ones; stored with its run."""
+    s = Silver(spark, source, shared=("patient", "encounter"))
+    stays = discharge_features(s.patient, s.encounter, s.condition, s.medication, s.observation, s.procedure).join(
+        s.patient.select("patient_id", "deceased"), "patient_id")
+    path = model_path(spark, source, params).replace("/readmission_", "/discharges_")
+    scores, run = discharge_model.train_and_score(stays, path, params)
+    append_table(spark.createDataFrame([run], discharge_model.RUN_SCHEMA).withColumn("recorded_at", F.current_timestamp()),
+                 f"{path.rsplit('/', 1)[0]}/discharge_runs", fmt="json")
+    stored = overwrite_table(scores, warehouse or path, "gold", "discharge_scores")
+    return spark.read.parquet(stored)
+
+
 def evaluate_classifier(spark: SparkSession, source: str) -> DataFrame:
     return metrics.evaluate(score_readmission(spark, source))
 

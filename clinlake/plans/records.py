@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.functions.fhir import json_object_ok
-from clinlake.operators import discharges, documents, privacy, silver, visits
+from clinlake.operators import discharges, documents, privacy, silver, silver_other, visits
 from clinlake.operators.bronze import dedupe_latest
 from clinlake.operators.ml.prep import feature_drift as drift_of
 from clinlake.plans.ingest import BATCH_TIME, landed_files
@@ -92,3 +93,18 @@ def feature_drift(spark: SparkSession, source: str) -> DataFrame:
     # Only the new patients' facts are needed.
     tables = {name: checkpointed(getattr(after, name).join(arrived, "patient_id", "left_semi")) for name in silver.FLATTENERS}
     return drift_of(features_of(before), features_of(SimpleNamespace(as_of=after.as_of, **tables)))
+
+
+def silver_other_resources(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Diagnostic reports, allergies, immunizations and care plans, each stored as a typed table, returned together."""
+    warehouse = warehouse or fresh_warehouse(spark, "other")
+    raw = raw_table(spark, source)
+    for name in silver_other.OTHER_RESOURCES:
+        overwrite_table(silver_other.flatten_other(raw, name), warehouse, "silver", name)
+    return reduce(DataFrame.unionByName, [read_table(spark, warehouse, "silver", name) for name in silver_other.OTHER_RESOURCES])
+
+
+def load_change_report(spark: SparkSession, source: str) -> DataFrame:
+    """What each load brought, the newly landed files included: new, changed and merely repeated resources per type."""
+    landed = bundles.ingest_rows(landed_files(spark, source), BATCH_TIME)
+    return documents.load_changes(raw_table(spark, source).unionByName(landed))

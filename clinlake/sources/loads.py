@@ -30,6 +30,10 @@ class LoadedTable:
         """The number of the load with this name, None if there is none."""
         return next((row.load for row in self._listed() if row.name == name), None)
 
+    def latest(self) -> int:
+        """The number of the newest load, 0 if there is none."""
+        return max([row.load for row in self._listed()], default=0)
+
     def add(self, name: str, rows: DataFrame, whole: bool = False) -> int:
         """Store ``rows`` as the next load, unless the table has one of this name; returns its number.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,28 +35,33 @@ class RetainedTables(PatientTables):
             table.add(name, flatten_other(stored, kind))
         return super().apply(stored, name)
 
-    def _replace(self, layer: str, table: str, stored: LoadedTable, rows: DataFrame, owner: str, gone: DataFrame, name: str) -> None:
-        """Log how many ``rows`` belong to the patients in ``gone``, then store the others in their place."""
-        if stored.number(name) is not None:
-            return
-        of_gone = retention.plain_id(F.col(owner)) == F.col("_gone")
-        removed = rows.join(gone, of_gone, "left_semi").agg(F.count(F.lit(1)).cast("string").alias("row_count"))
-        event = {"event_timestamp": F.current_timestamp(), "user": F.current_user(), "action": F.lit("DELETE"), "catalog": F.lit(DEFAULT_CATALOG),
-                 "schema": F.lit(layer), "table": F.lit(table), "row_count": F.col("row_count"), "notes": F.lit(name)}
-        self.audit.add(f"{name}: {layer}.{table}", removed.select(
-            *[event.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in AUDIT_SCHEMA]))
-        kept = rows.join(gone, of_gone, "left_anti")
-        stored.add(name, kept.drop("owner", "event_time") if stored is self.raw else kept, whole=True)
-
     def delete(self, patients: DataFrame, name: str) -> None:
-        """Delete ``patients`` from all tables; the raw rows go last, so a run that stopped finds the same work again."""
+        """Delete ``patients`` from all tables, after logging how many rows each one loses.
+
+        The raw rows go last, so a run that stopped finds the same work again; tables that it has replaced are left alone.
+        """
         gone = patients.select(F.col("patient_id").alias("_gone"))
-        for layer, tables in (("silver", {**self.typed, **self.other}),
-                              ("gold", {"patient_summary": self.summary, "patient_features": self.features})):
-            for table, stored in tables.items():
-                self._replace(layer, table, stored, stored.read(), "patient_id", gone, name)
-        self.store_reports()
-        self._replace("bronze", "raw", self.raw, retention.owned_rows(self.raw.read()), "owner", gone, name)
+        stored = {("silver", table): rows for table, rows in {**self.typed, **self.other}.items()}
+        stored |= {("gold", "patient_summary"): self.summary, ("gold", "patient_features"): self.features, ("bronze", "raw"): self.raw}
+
+        def split(table: LoadedTable, how: str) -> DataFrame:
+            rows = table.read()
+            if table is self.raw:
+                return retention.owned_rows(rows).join(gone, F.col("owner") == F.col("_gone"), how).select(*rows.columns)
+            return rows.join(gone, retention.plain_id(F.col("patient_id")) == F.col("_gone"), how)
+
+        if self.audit.number(name) is None:
+            removed = [split(table, "left_semi").agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(layer).alias("schema"), F.lit(table_name).alias("table"), "row_count") for (layer, table_name), table in stored.items()]
+            event = {"event_timestamp": F.current_timestamp(), "user": F.current_user(), "action": F.lit("DELETE"),
+                     "catalog": F.lit(DEFAULT_CATALOG), "notes": F.lit(name)} | {c: F.col(c) for c in ("schema", "table", "row_count")}
+            self.audit.add(name, reduce(DataFrame.unionByName, removed).select(
+                *[event.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in AUDIT_SCHEMA]))
+        for table in stored.values():
+            if table is self.raw:
+                self.store_reports()
+            if table.number(name) is None:
+                table.add(name, split(table, "left_anti"), whole=True)
 
     def store_reports(self) -> None:
         """Build the population reports from the patients that are stored now."""

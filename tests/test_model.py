@@ -1,10 +1,13 @@
 """A small boosted model end to end: stored, reloaded, scored and explained consistently."""
 
 import math
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from clinlake.operators.ml import explain, metrics, model, prep
+from clinlake.plans import modeling
 from clinlake.plans.layers import Silver, features_of
 
 
@@ -54,3 +57,13 @@ def test_explanation_tables(spark, trained):
     for r in shap.collect():
         order = sorted(range(26), key=lambda i: (-abs(r["contributions"][i]), i))[:3]
         assert factors[r["patient_id"]] == ", ".join(prep.FEATURES[i] for i in order)
+
+
+def test_features_are_computed_once_for_training_and_scoring(spark, sf01, monkeypatch):
+    calls = []
+    monkeypatch.setattr(modeling, "features", lambda *args: calls.append(args) or spark.range(3).withColumn("parsed", F.rand()))
+    monkeypatch.setattr(modeling.model, "load_split", lambda *args: None)
+    monkeypatch.setattr(modeling, "fitted_model", lambda *args, feats: SimpleNamespace(path="", trained_on=feats))
+    monkeypatch.setattr(modeling.model, "score", lambda model, feats, split: feats if feats is model.trained_on else None)
+    scores = modeling.score_readmission(spark, sf01)
+    assert len(calls) == 1 and "rand" not in scores._jdf.queryExecution().optimizedPlan().toString()

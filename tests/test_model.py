@@ -67,3 +67,14 @@ def test_features_are_computed_once_for_training_and_scoring(spark, sf01, monkey
     monkeypatch.setattr(modeling.model, "score", lambda model, feats, split: feats if feats is model.trained_on else None)
     scores = modeling.score_readmission(spark, sf01)
     assert len(calls) == 1 and "rand" not in scores._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_groups_are_judged_on_the_features_that_trained_the_model(spark, sf01, monkeypatch):
+    trained_on = []
+    monkeypatch.setattr(modeling, "train_model", lambda *args: trained_on.append(args[-1]) or SimpleNamespace(path=""))
+    monkeypatch.setattr(modeling.model, "load_split", lambda *args: None)
+    monkeypatch.setattr(modeling.model, "score", lambda model, feats, split: feats.select(
+        "patient_id", F.lit(0.5).alias(metrics.SCORE), F.lit(1).alias(metrics.PRED), F.lit(1).alias(metrics.ACTUAL)
+    ) if feats is trained_on[0] else None)
+    monkeypatch.setattr(modeling, "model_path", lambda *args: f"{sf01}/no-model-here")
+    assert modeling.model_performance_by_group(spark, sf01).where("attribute = 'gender'").count() > 0

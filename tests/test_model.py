@@ -78,3 +78,18 @@ def test_groups_are_judged_on_the_features_that_trained_the_model(spark, sf01, m
     ) if feats is trained_on[0] else None)
     monkeypatch.setattr(modeling, "model_path", lambda *args: f"{sf01}/no-model-here")
     assert modeling.model_performance_by_group(spark, sf01).where("attribute = 'gender'").count() > 0
+
+
+def test_scores_are_computed_once_for_all_metrics(spark, sf01, monkeypatch):
+    rows = spark.createDataFrame([("a", 0.9, 1, 1), ("b", 0.2, 0, 0), ("c", 0.6, 1, 0)],
+                                 f"patient_id string, {metrics.SCORE} double, {metrics.PRED} long, {metrics.ACTUAL} long")
+    scored = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            scored.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(modeling, "score_readmission", lambda *args: rows.mapInPandas(count, rows.schema))
+    result = modeling.evaluate_classifier(spark, sf01).first()
+    assert (result.auc, result.recall, result.test_rows, scored.value) == (1.0, 1.0, 3, 3)

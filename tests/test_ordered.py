@@ -88,3 +88,12 @@ def test_no_row_is_lost_over_many_partitions(spark):
         assert (prev.count(), prev.where("_prev_id is null").count()) == (200_000, 501)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_cutting_by_the_first_columns_of_an_order_changes_nothing(spark):
+    rows = [(k, t, f"{t * 7 % 5}-{i}") for k in ("a", "b") for t in range(20) for i in range(3)]
+    df = spark.createDataFrame(rows, "k string, t int, text string").repartition(5)
+    order = [F.col("t").asc(), F.col("text").asc()]
+    got = shift_within(df, ["k"], order, ["text"], cuts=1).collect()
+    previous = {row: before[2] if before[0] == row[0] else None for before, row in zip([(None,) * 3, *sorted(rows)], sorted(rows))}
+    assert {(r.k, r.t, r.text): r._prev_text for r in got} == previous

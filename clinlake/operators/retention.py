@@ -36,7 +36,10 @@ def owned_rows(raw: DataFrame) -> DataFrame:
     """``raw`` with each row's patient as ``owner`` and its date as ``event_time``.
 
     Patient rows belong to the patient they describe; other rows that do not parse belong to nobody (null).
+    Rows that have both columns already are returned as they are.
     """
+    if {"owner", "event_time"} <= set(raw.columns):
+        return raw
     kind = F.col("resource_type")
     named = F.when(single_object("raw_json", F.col("_w")), plain_id(_text("subject.reference", "patient.reference")))
     time = F.coalesce(*[F.when(kind == name, parse_written_date(_text(*paths)).cast("timestamp") if name == "MedicationRequest"

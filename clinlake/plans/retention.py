@@ -30,7 +30,8 @@ class RetainedTables(PatientTables):
         self.audit = LoadedTable(spark, f"{folder}/governance/audit_log")
 
     def apply(self, raw: DataFrame, name: str) -> int:
-        stored = self.raw.load(self.raw.add(name, raw))
+        # Owners and dates are stored with the rows, so that documents are parsed for them only once.
+        stored = self.raw.load(self.raw.add(name, retention.owned_rows(raw)))
         for kind, table in self.other.items():
             table.add(name, flatten_other(stored, kind))
         return super().apply(stored, name)

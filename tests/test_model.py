@@ -93,3 +93,15 @@ def test_scores_are_computed_once_for_all_metrics(spark, sf01, monkeypatch):
     monkeypatch.setattr(modeling, "score_readmission", lambda *args: rows.mapInPandas(count, rows.schema))
     result = modeling.evaluate_classifier(spark, sf01).first()
     assert (result.auc, result.recall, result.test_rows, scored.value) == (1.0, 1.0, 3, 3)
+
+
+def test_only_the_top_patient_is_explained(spark, trained, monkeypatch):
+    feats, fitted = trained
+    explained, shap = [], model.shap_values
+    monkeypatch.setattr(modeling, "model_and_features", lambda *args: (fitted, feats))
+    monkeypatch.setattr(modeling.model, "shap_values", lambda fitted, rows: explained.append(rows.count()) or shap(fitted, rows))
+    steps = modeling.explain_top_patient(spark, "").collect()
+    best = metrics.top_scores(model.score(fitted, feats, model.load_split(spark, fitted.path)), 1).first()
+    assert explained == [1] and len(steps) == 26 and {r.patient_id for r in steps} == {best.patient_id}
+    last = max(steps, key=lambda r: r.step)
+    assert abs(1 / (1 + math.exp(-last.cumulative)) - best[metrics.SCORE]) < 1e-9

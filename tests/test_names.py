@@ -25,3 +25,11 @@ def test_every_table_is_found_by_name(spark, odd, monkeypatch):
     assert counts["gold", "patient_summary"] == counts["silver", "patient"] == layers.silver_patients(spark, odd).count()
     assert (counts["gold", "readmission_scores"], counts["gold", "patient_risk_factors"]) == (1, 0)
     assert counts["bronze", "medicationrequest"] == layers.raw_table(spark, odd).where("resource_type = 'MedicationRequest'").count()
+
+
+def test_scores_and_factors_use_the_stored_features(spark, odd, tmp_path, monkeypatch):
+    given = []
+    for name in ("score_readmission", "top_risk_factors"):
+        monkeypatch.setattr(names.modeling, name, lambda *args: given.append(args[-1]) or spark.range(1))
+    names.store_lakehouse(spark, odd, str(tmp_path))
+    assert [["/gold/patient_features/" in file for file in df.inputFiles()] for df in given] == [[True] * len(given[0].inputFiles())] * 2

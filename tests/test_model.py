@@ -105,3 +105,16 @@ def test_only_the_top_patient_is_explained(spark, trained, monkeypatch):
     assert explained == [1] and len(steps) == 26 and {r.patient_id for r in steps} == {best.patient_id}
     last = max(steps, key=lambda r: r.step)
     assert abs(1 / (1 + math.exp(-last.cumulative)) - best[metrics.SCORE]) < 1e-9
+
+
+def test_training_has_no_more_tasks_than_cores(spark, trained, tmp_path, monkeypatch):
+    class Stop(Exception):
+        pass
+
+    def fit(rows):
+        raise Stop(rows.rdd.getNumPartitions())
+
+    monkeypatch.setattr(model, "boosted_trees", lambda params: SimpleNamespace(fit=fit))
+    with pytest.raises(Stop) as stopped:
+        model.fit(trained[0].repartition(23), str(tmp_path))
+    assert stopped.value.args[0] <= spark.sparkContext.defaultParallelism

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.functions.fhir import UUID_PREFIX, json_object_ok, materialise, single_object, with_wrapped
-from clinlake.operators.bronze import dedupe_latest
 from clinlake.operators.ordered import sequence_within
 from clinlake.operators.silver import latest_version_key
 from clinlake.session import checkpointed
@@ -196,18 +195,24 @@ def patient_bundles(raw: DataFrame, patients: DataFrame, page_size: int = PAGE)
     """The latest copy of everything about each known patient, as bundles of at most ``page_size`` resources.
 
     A patient's resources are numbered across tasks and gathered page by page, so a very long record never meets in one task.
+    Only their keys are numbered: each document is sent once to meet its other copies and once to its page.
     """
-    checked = with_wrapped(raw, "raw_json")
-    valid = checked.where(single_object("raw_json", F.col("_w"))).drop("_w")
-    latest = with_wrapped(dedupe_latest(valid), "raw_json")
-    owned = latest.select(_owner(F.col("_w")).alias("patient_id"), "resource_type", "resource_id", "raw_json").join(
+    checked = with_wrapped(raw.where(F.col("resource_id") != ""), "raw_json")
+    # As one value, keys with a missing type are equal too.
+    copies = checked.where(single_object("raw_json", F.col("_w"))).groupBy(F.struct("resource_type", "resource_id").alias("resource"))
+    owned = copies.agg(F.max_by(_owner(F.col("_w")), latest_version_key()).alias("patient_id")).join(
         patients.select("patient_id").distinct(), "patient_id", "left_semi")
-    numbered = sequence_within(owned, ["patient_id"], [F.col("resource_type").asc(), F.col("resource_id").asc()], "seq", rows_distinct=True)
-    total = owned.groupBy("patient_id").agg(F.count(F.lit(1)).alias("total"))
+    numbered = sequence_within(owned, ["patient_id"], [F.col("resource").asc()], "seq", rows_distinct=True)
+    totals = numbered.groupBy("patient_id").agg(F.max("seq").alias("total"))
+    places = numbered.join(totals, "patient_id").select(
+        "resource", "patient_id", "seq", (F.floor((F.col("seq") - 1) / page_size) + 1).cast("int").alias("page"),
+        F.ceil(F.col("total") / page_size).cast("int").alias("pages"))
+    documents = copies.agg(F.max(latest_version_key())["raw_json"].alias("raw_json"))
     entry = F.struct("seq", F.concat(F.lit('{"resource":'), F.col("raw_json"), F.lit("}")).alias("entry"))
-    page = F.floor((F.col("seq") - 1) / page_size).cast("int") + 1
-    pages = numbered.groupBy("patient_id", page.alias("page")).agg(F.array_sort(F.collect_list(entry)).alias("entries"))
-    return pages.join(total, "patient_id").select(
-        "patient_id", "page", F.ceil(F.col("total") / page_size).cast("int").alias("pages"), F.size("entries").alias("resource_count"),
+    # Sorted on both sides: by the estimates of parsed columns, the documents would look small enough to broadcast.
+    bundles = documents.join(places.hint("merge"), "resource").groupBy("patient_id", "page", "pages").agg(
+        F.array_sort(F.collect_list(entry)).alias("entries"))
+    return bundles.select(
+        "patient_id", "page", "pages", F.size("entries").alias("resource_count"),
         F.concat(F.lit('{"resourceType":"Bundle","type":"collection","entry":['),
                  F.array_join(F.transform("entries", lambda e: e["entry"]), ","), F.lit("]}")).alias("bundle"))

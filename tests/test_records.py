@@ -11,7 +11,7 @@ import brute
 from clinlake.operators import documents
 from clinlake.operators.ordered import as_of_within
 from clinlake.plans import governance, ingest, layers, modeling, records
-from clinlake.sources.tables import read_raw
+from clinlake.sources.tables import RAW_SCHEMA, read_raw
 
 AS_OF = dt.date(2025, 2, 1)
 LABS = {"4548-4": "hba1c", "39156-5": "bmi", "8480-6": "systolic_bp", "8462-4": "diastolic_bp", "2093-3": "cholesterol",
@@ -209,6 +209,24 @@ def test_record_export_loads_again(spark, case, tmp_path):
     assert dict(map(tuple, loaded)) == Counter(doc["resourceType"] for rows in want.values() for *_, doc in rows)
 
 
+def test_export_numbers_keys_without_their_documents(spark, monkeypatch):
+    """Made-up rows: copies that differ only in their text and owner, and one without a type."""
+    numbered = []
+    number = documents.sequence_within
+    monkeypatch.setattr(documents, "sequence_within", lambda df, *args, **kw: numbered.append(df) or number(df, *args, **kw))
+
+    def row(kind, key, owner, note=0):
+        return json.dumps({"note": note, "subject": {"reference": f"urn:uuid:{owner}"}}), key, "2024-01-01T00:00:00Z", "f", "b", kind
+
+    rows = [row("Patient", "p", ""), row("Patient", "q", "")] + [row("Observation", f"o{i}", "p", i) for i in range(4)]
+    rows += [row("Observation", "o1", "q", 5), row("Observation", "o2", "nobody", 7), row(None, "o1", "q"), row("Condition", "", "p")]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    got = documents.patient_bundles(raw, spark.createDataFrame([("p",), ("q",), ("p",)], "patient_id string"), page_size=2).collect()
+    assert {(r.patient_id, r.page, r.pages): [e["resource"]["note"] for e in json.loads(r.bundle)["entry"]] for r in got} == {
+        ("p", 1, 2): [0, 3], ("p", 2, 2): [0], ("q", 1, 2): [0, 5], ("q", 2, 2): [0]}
+    assert len(numbered) == 1 and "raw_json" not in numbered[0].columns
+
+
 def test_reidentification_risk(spark, case):
     src, _ = case
     rows = {r.patient_id: r for r in layers.patient_summary(spark, src).collect()}

@@ -58,3 +58,12 @@ def test_typed_scan_reads_only_its_type_and_columns(spark, sf01):
 def test_each_document_is_parsed_once(spark, sf01, job):
     plan = job(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 1 and "from_json" not in plan
+
+
+@pytest.mark.parametrize("job", [layers.latest_labs, layers.patient_features])
+def test_labs_need_no_whole_observation(spark, sf01, job):
+    def optimized(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    assert "referenceRange" in optimized(layers.silver_observations(spark, sf01))
+    assert "referenceRange" not in optimized(job(spark, sf01))

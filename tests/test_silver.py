@@ -5,8 +5,9 @@ import math
 import pytest
 
 import brute
+from clinlake.operators import silver
 from clinlake.plans import layers
-from clinlake.sources.tables import read_raw
+from clinlake.sources.tables import RAW_SCHEMA, read_raw
 
 
 def _raw_rows(spark, folder):
@@ -85,3 +86,19 @@ def test_reconciliation_accounts_for_every_row(spark, request, folder):
     assert len(rows) == 6
     for r in rows:
         assert r["raw_rows"] == r["invalid_json"] + r["no_patient"] + r["superseded"] + r["silver_rows"]
+
+
+def test_lab_values_are_columns_of_the_observations(spark):
+    """Made-up documents, some of them deliberately broken or with fields of an unexpected type."""
+    who, loinc = '"subject": {"reference": "urn:uuid:p1"}', '{"system": "http://loinc.org", "code": "4548-4", "display": "A1c"}'
+    documents = [
+        f'{{"id": "a", {who}, "code": {{"coding": [{loinc}]}}, "effectiveDateTime": "2024-01-02T03:04:05+02:00", "valueQuantity": {{"value": 7.5}}}}',
+        f'{{"id": "b", {who}, "code": {{"coding": [{{"system": "local", "code": "x"}}, {loinc}]}}, "valueQuantity": {{"value": "8.25", "unit": 1}}}}',
+        f'{{"id": "c", {who}, "code": {{"coding": [{{"code": 12, "display": {{}}}}]}}, "effectiveDateTime": "2024", "valueQuantity": "high"}}',
+        f'{{"id": "d", {who}, "code": "4548-4", "referenceRange": 3, "valueString": "none"}}',
+        f'{{"id": "e", {who}, "id": "twice"}}', f'{{"id": "f", {who}', '{"id": "g", "subject": {}}', "[]", None,
+    ]
+    raw = spark.createDataFrame([(text, str(i), "t", "f", "b", "Observation") for i, text in enumerate(documents)], RAW_SCHEMA)
+    labs, whole = silver.flatten_lab_values(raw), silver.flatten_observations(raw)
+    got = _bag(labs.collect(), labs.columns)
+    assert len(got) == 4 and got == _bag(whole.collect(), labs.columns)
